@@ -1,84 +1,3 @@
-"""Shared fixtures: one local Spark session, the test tables and DuckDB."""
+from support import duck, sf_root, spark, tiny_root
 
-from __future__ import annotations
-
-import math
-import os
-import tempfile
-from decimal import Decimal
-
-import duckdb
-import pytest
-
-from emporia.session import build_session
-from emporia.sources.tables import SCHEMAS
-
-
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[4]",
-        "emporia-tests",
-        **{
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": tempfile.mkdtemp(prefix="emporia-tests-"),
-        },
-    )
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf_root() -> str:
-    return os.path.join(data_dir(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def tiny_root() -> str:
-    return os.path.join(data_dir(), "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def duck(sf_root):
-    con = duckdb.connect()
-    for name in SCHEMAS:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf_root}/{name}.parquet')")
-    yield con
-    con.close()
-
-
-def _norm_value(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if isinstance(v, Decimal):
-        return v.quantize(Decimal("0.01"))
-    if isinstance(v, list):
-        return tuple(_norm_value(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm_value(x) for x in v)
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm_value(v) for v in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm_value(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(df, con, sql: str):
-    got = rows_of_spark(df)
-    want = rows_of_duck(con, sql)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"row differs:\n got  {g}\n want {w}"
+__all__ = ["duck", "sf_root", "spark", "tiny_root"]

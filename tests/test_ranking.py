@@ -2,7 +2,7 @@ from emporia.operators import ranking
 from emporia.plans import ranking as jobs
 from emporia.sources.tables import Shop
 
-from conftest import assert_same_rows
+from support import assert_same_rows
 
 
 def test_trending_matches_sql(spark, sf_root, duck):
