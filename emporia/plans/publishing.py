@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.session import new_run_dir
+from emporia.session import new_run_dir, work_dir
 from emporia.sources import snapshot
 
 
-def publish_and_read(spark: SparkSession, job: str, result: DataFrame, **tables: DataFrame) -> DataFrame:
+def stable_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A folder that is the same on every run of ``job`` over ``source``."""
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return os.path.join(work_dir(spark), "snapshots", job, digest)
+
+
+def publish_and_read(spark: SparkSession, job: str, result: DataFrame, source: str | None = None,
+                     partition_by: dict[str, list[str]] | None = None, **tables: DataFrame) -> DataFrame:
     """Publish ``result`` and the changed ``tables`` as one snapshot; return ``result`` read back.
 
-    Reading the published copy cuts the lineage, so callers that keep
-    working on the result do not recompute the job.
+    With ``source`` the snapshot goes to a folder fixed by job and input, so
+    a rerun replaces it rather than adding another. Reading the published
+    copy cuts the lineage, so callers that keep working on the result do
+    not recompute the job.
     """
-    base = snapshot.publish({"result": result, **tables}, new_run_dir(spark, job), "v1")
+    root = stable_dir(spark, job, source) if source else new_run_dir(spark, job)
+    base = snapshot.publish({"result": result, **tables}, root, "current", partition_by)
     return snapshot.read(spark, base, "result")
