@@ -60,3 +60,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     base = work_dir(spark)
     path = os.path.join(base, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def checkpointed(df):
+    """``df`` materialised with a reliable checkpoint in the shared work folder.
+
+    The lineage is cut, so later branches reuse the rows instead of
+    recomputing them, and lost executors cannot force a recomputation from
+    the start.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
