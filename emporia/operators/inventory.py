@@ -13,6 +13,8 @@ stock (at most one per unit of stock) reach the per-product fold.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions.columns import conform, norm
 from emporia.functions.sequence import running_sum
+from emporia.session import portable
 from emporia.sources.tables import Shop
 
 PICK_SCHEMA = "line_id bigint, stock_id bigint, units bigint"
@@ -245,3 +248,6 @@ SELECT p.id AS product_id, CAST(coalesce(m.demand, 0) AS BIGINT) AS demand,
 FROM products p LEFT JOIN demand m ON m.product_id = p.id
 LEFT JOIN (SELECT product_id, SUM(inventory) AS stock FROM rows GROUP BY product_id) s ON s.product_id = p.id
 """
+
+
+portable(sys.modules[__name__])

@@ -71,3 +71,14 @@ def checkpointed(df):
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def portable(module) -> None:
+    """Pickle ``module``'s functions by value, so Python workers run them without importing the package.
+
+    Used by the modules whose folds run in Python workers; on a cluster
+    the package then does not have to be installed on every executor.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
