@@ -59,8 +59,10 @@ def publish(
     spark = next(iter(tables.values())).sparkSession
     base = f"{root.rstrip('/')}/{version}"
     for name, df in tables.items():
-        writer = df.write.mode("overwrite")
         cols = (partition_by or {}).get(name)
+        if cols:
+            df = df.repartition(*cols)
+        writer = df.write.mode("overwrite")
         if cols:
             writer = writer.partitionBy(*cols)
         writer.parquet(f"{base}/{name}")
