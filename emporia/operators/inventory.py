@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 
 from emporia.functions.columns import conform, norm
 from emporia.functions.sequence import running_sum
-from emporia.session import portable
+from emporia.session import checkpointed, portable
 from emporia.sources.tables import Shop
 
 PICK_SCHEMA = "line_id bigint, stock_id bigint, units bigint"
 
 
 def cart_add_requests(shop: Shop) -> DataFrame:
-    ev = shop.app_events.filter((F.col("op") == "cart_add") & F.col("product_id").isNotNull())
+    ev = shop.events((F.col("op") == "cart_add") & F.col("product_id").isNotNull())
     return ev.select("event_id", "ts", "user_id", "product_id",
                      F.coalesce(F.col("quantity"), F.lit(1)).alias("quantity"))
 
@@ -108,27 +108,22 @@ def stock_coverage(shop: Shop) -> DataFrame:
     return conform(df.withColumn("coverage", cov), "product_id bigint, demand bigint, stock bigint, coverage string")
 
 
-def _drain(lines: pd.DataFrame, stock: pd.DataFrame, order: list[str]) -> pd.DataFrame:
-    """Replay one product's lines against its stock rows; return the picks."""
-    if lines.empty or stock.empty:
-        return pd.DataFrame({"line_id": [], "stock_id": [], "units": []}, dtype="int64")
-    lines = lines.sort_values(order, kind="mergesort")
-    ids = stock["stock_id"].to_numpy(dtype=np.int64)
-    inv = stock["inventory"].to_numpy(dtype=np.int64).copy()
+def _drain_rows(lines: list[tuple[int, int]], stock: list[tuple[int, int]]) -> pd.DataFrame:
+    """Replay one product's lines (``(line_id, units)`` in order) against its stock rows; return the picks."""
+    ids = np.array([s[0] for s in stock], dtype=np.int64)
+    inv = np.array([s[1] for s in stock], dtype=np.int64)
     out_line, out_stock, out_units = [], [], []
-    for line_id, need in zip(lines["line_id"].to_numpy(np.int64), lines["quantity"].to_numpy(np.int64)):
-        if need <= 0:
+    for line_id, need in lines:
+        if need <= 0 or inv.size == 0:
             continue
         for j in np.lexsort((ids, -inv)):
-            if need == 0:
+            if need == 0 or inv[j] <= 0:
                 break
-            if inv[j] <= 0:
-                break
-            take = min(inv[j], need)
+            take = min(int(inv[j]), need)
             inv[j] -= take
             need -= take
             out_line.append(line_id)
-            out_stock.append(ids[j])
+            out_stock.append(int(ids[j]))
             out_units.append(take)
         if inv.max(initial=0) <= 0:
             break
@@ -153,12 +148,35 @@ def allocate_lines(lines: DataFrame, stock: DataFrame, order: list[str], bucket:
     keep = list(dict.fromkeys(["line_id", "product_id", "quantity", *order]))
     active = ranked.filter(F.col("_before") < F.col("_stock")).select(*keep)
 
-    def fold(lines_pdf: pd.DataFrame, stock_pdf: pd.DataFrame) -> pd.DataFrame:
-        return _drain(lines_pdf, stock_pdf, order)
-
-    picks = (active.groupBy("product_id")
-             .cogroup(stock.select("product_id", "stock_id", "inventory").groupBy("product_id"))
-             .applyInPandas(fold, PICK_SCHEMA))
+    # Stock rows and the lines that still find stock travel together, hash-partitioned by
+    # product and sorted so that each product's stock rows come first, then its lines in order.
+    both = (stock.select("product_id", F.lit(0).alias("_kind"), F.col("stock_id").alias("_id"),
+                         F.col("inventory").alias("_units"), *[F.lit(None).alias(c) for c in order
+                                                               if c not in ("line_id",)])
+            .unionByName(active.select("product_id", F.lit(1).alias("_kind"), F.col("line_id").alias("_id"),
+                                       F.col("quantity").cast("bigint").alias("_units"),
+                                       *[c for c in order if c != "line_id"]), allowMissingColumns=True))
+    sort_cols = ["product_id", "_kind", *[c if c != "line_id" else "_id" for c in order], "_id"]
+    both = both.repartition("product_id").sortWithinPartitions(*sort_cols)
+
+    def fold(batches):
+        product, stock_rows_, lines_ = None, [], []
+        for pdf in batches:
+            for pid, kind, rid, units in zip(pdf["product_id"].to_numpy(), pdf["_kind"].to_numpy(),
+                                             pdf["_id"].to_numpy(), pdf["_units"].to_numpy()):
+                if pid != product:
+                    if lines_:
+                        yield _drain_rows(lines_, stock_rows_)
+                    product, stock_rows_, lines_ = pid, [], []
+                if kind == 0:
+                    stock_rows_.append((int(rid), int(units)))
+                else:
+                    lines_.append((int(rid), int(units)))
+        if lines_:
+            yield _drain_rows(lines_, stock_rows_)
+
+    # The picks feed the shortfall, the new stock and the published picks: computed once.
+    picks = checkpointed(both.mapInPandas(fold, PICK_SCHEMA))
     taken = picks.groupBy("line_id").agg(F.sum("units").alias("_taken"))
     shortfall = lines.select("line_id", "product_id", "quantity").join(taken, "line_id", "left").select(
         "line_id", "product_id", (F.col("quantity") - F.coalesce("_taken", F.lit(0))).alias("shortfall"))

@@ -30,7 +30,7 @@ def build_index(shop: Shop) -> DataFrame:
 
 
 def search_events(shop: Shop) -> DataFrame:
-    return shop.app_events.filter(F.col("op") == "search").select(
+    return shop.events(F.col("op") == "search").select(
         "event_id", "ts", "user_id", F.from_json("payload", SEARCH_PAYLOAD).alias("p"))
 
 

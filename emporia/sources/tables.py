@@ -117,6 +117,22 @@ class Shop:
             self._frames[name] = df
         return self._frames[name]
 
+    def events(self, condition) -> DataFrame:
+        """Request-log rows matching ``condition``, one per event_id.
+
+        Copies of an event are identical, so the filter runs before the copies
+        are collapsed: only the matching rows are shuffled.
+        """
+        if "app_events" in self._frames:
+            return self._frames["app_events"].filter(condition)
+        return self.raw("app_events").filter(condition).dropDuplicates(["event_id"])
+
+    def delivered_events(self) -> DataFrame:
+        """The request log as delivered, copies kept (for measures copies cannot change)."""
+        if "app_events" in self._frames:
+            return self._frames["app_events"]
+        return self.raw("app_events")
+
     def replace(self, **frames: DataFrame) -> "Shop":
         other = Shop(self.spark, self.root, self.fmt)
         other._frames = {**self._frames, **frames}
