@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporia.functions.columns import CARRIERS, conform, declared, norm
+from emporia.functions.columns import CARRIERS, DISCOUNT_TYPES, conform, declared, norm
 from emporia.operators import inventory, pricing, views
 from emporia.sources.tables import Shop
 
@@ -179,3 +179,60 @@ UNION ALL
 SELECT 'date_without_paid', order_id, id FROM bill
 WHERE coalesce(lower(trim(status)) = 'paid', false) = false AND paid_date IS NOT NULL
 """
+
+
+def coupon_effectiveness(shop: Shop) -> DataFrame:
+    """Per coupon: uses as order, line and shipment coupon, the discount it granted and the revenue it touched.
+
+    Discounts are the recomputed flat amounts (order coupon on the line
+    total, category coupon per line, delivery coupon per shipment); revenue
+    is the recomputed total of the orders naming the coupon. Each side is
+    aggregated per coupon before the joins.
+    """
+    totals = pricing.order_totals(shop)
+    per_order = totals.groupBy(F.col("discount_order_id").alias("discount_id")).agg(
+        F.count("*").alias("order_uses"), F.sum("discount").alias("_od"), F.sum("total_amount").alias("revenue"))
+    per_line = pricing.line_subtotals(shop).filter(F.col("discount_product_id").isNotNull()).groupBy(
+        F.col("discount_product_id").alias("discount_id")).agg(F.count("*").alias("line_uses"),
+                                                              F.sum("discount").alias("_ld"))
+    ships = pricing.delivery_discount(shop).join(
+        shop.delivery.select(F.col("id").alias("delivery_id"), "delivery_discount"), "delivery_id")
+    per_ship = ships.filter(F.col("delivery_discount").isNotNull()).groupBy(
+        F.col("delivery_discount").alias("discount_id")).agg(F.count("*").alias("delivery_uses"),
+                                                            F.sum("discount").alias("_dd"))
+    df = (shop.discount.select(F.col("id").alias("discount_id"),
+                               declared("type_discount", DISCOUNT_TYPES).alias("discount_type"))
+          .join(per_order, "discount_id", "left").join(per_line, "discount_id", "left")
+          .join(per_ship, "discount_id", "left"))
+    zero = F.lit(0)
+    df = df.select(
+        "discount_id", "discount_type",
+        F.coalesce("order_uses", zero).alias("order_uses"), F.coalesce("line_uses", zero).alias("line_uses"),
+        F.coalesce("delivery_uses", zero).alias("delivery_uses"),
+        (F.coalesce("_od", zero) + F.coalesce("_ld", zero) + F.coalesce("_dd", zero)).alias("discount_granted"),
+        F.coalesce("revenue", zero).alias("revenue"))
+    return conform(df, "discount_id bigint, discount_type string, order_uses bigint, line_uses bigint, "
+                       "delivery_uses bigint, discount_granted decimal(25,2), revenue decimal(25,2)")
+
+
+COUPON_EFFECTIVENESS_SQL = pricing._PRICED_LINES + """
+, od AS (SELECT o.discount_order_id AS id, count(*) AS n, SUM(t.discount) AS d, SUM(t.lines_total - t.discount) AS rev
+         FROM totals t JOIN shop_orders o ON o.id = t.order_id GROUP BY 1),
+ld AS (SELECT discount_product_id AS id, count(*) AS n, SUM(discount) AS d FROM subtotals
+       WHERE discount_product_id IS NOT NULL GROUP BY 1),
+dd AS (SELECT v.delivery_discount AS id, count(*) AS n,
+              SUM(CASE WHEN c.is_active AND c.start_date <= o.date AND o.date <= c.end_date
+                        AND c.usagecount < c.usagelimit AND lower(trim(c.type_discount)) = 'discount on delivery'
+                        AND c.min_value_apply <= v.price_delivery THEN c.max_discount ELSE 0 END) AS d
+       FROM delivery v LEFT JOIN shop_orders o ON o.id = v.order_id LEFT JOIN discount c ON c.id = v.delivery_discount
+       WHERE v.delivery_discount IS NOT NULL GROUP BY 1)
+SELECT k.id AS discount_id,
+       CASE lower(trim(k.type_discount)) WHEN 'discount on order' THEN 'Discount on order'
+            WHEN 'discount on delivery' THEN 'Discount on delivery'
+            WHEN 'discount on categories' THEN 'Discount on categories' END AS discount_type,
+       CAST(coalesce(od.n, 0) AS BIGINT) AS order_uses, CAST(coalesce(ld.n, 0) AS BIGINT) AS line_uses,
+       CAST(coalesce(dd.n, 0) AS BIGINT) AS delivery_uses,
+       CAST(coalesce(od.d, 0) + coalesce(ld.d, 0) + coalesce(dd.d, 0) AS DECIMAL(25,2)) AS discount_granted,
+       CAST(coalesce(od.rev, 0) AS DECIMAL(25,2)) AS revenue
+FROM discount k LEFT JOIN od ON od.id = k.id LEFT JOIN ld ON ld.id = k.id LEFT JOIN dd ON dd.id = k.id
+"""

@@ -26,3 +26,7 @@ def delivery_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def bill_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return reports.bill_reconciliation(Shop(spark, root))
+
+
+def coupon_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    return reports.coupon_effectiveness(Shop(spark, root))

@@ -11,6 +11,7 @@ CASES = [
     ("inventory_report", reports.inventory_report, reports.INVENTORY_REPORT_SQL),
     ("delivery_performance", reports.delivery_performance, reports.DELIVERY_PERFORMANCE_SQL),
     ("bill_reconciliation", reports.bill_reconciliation, reports.BILL_RECONCILIATION_SQL),
+    ("coupon_effectiveness", reports.coupon_effectiveness, reports.COUPON_EFFECTIVENESS_SQL),
 ]
 
 
