@@ -11,15 +11,14 @@ from emporia.sources import snapshot
 from emporia.sources.tables import SCHEMAS, Shop
 from emporia.streaming.common import LATENESS, read_batches, read_stream, run_until_caught_up, with_event_time
 
-ORDER_TABLE = SCHEMAS["shop_orders"]
-LINE_TABLE = SCHEMAS["order_detail"]
 
 
 class OrderStream:
     """State of the order stream under ``out``.
 
     * ``state/<batch>/``: published per batch (marker last): coupon table,
-      stock table, requests still pending and the latest ts seen.
+      stock table, requests still pending, the latest ts seen and the
+      largest order and line ids in use.
     * ``verdicts``, ``new_orders``, ``new_lines``: one folder per batch.
 
     A request is applied once no earlier request can still arrive (its ts
@@ -38,20 +37,16 @@ class OrderStream:
                     and (before is None or int(v) < before)]
         if not versions:
             empty = spark.createDataFrame([], SCHEMAS["app_events"])
-            return self.shop.discount, self.shop.product_storage, empty, None
+            ids = (self.shop.shop_orders.agg(F.max("id")).first()[0] or 0,
+                   self.shop.order_detail.agg(F.max("id")).first()[0] or 0)
+            return self.shop.discount, self.shop.product_storage, empty, None, ids
         base = f"{self.out}/state/{versions[-1]}"
         meta = snapshot.read(spark, base, "meta").first()
         return (snapshot.read(spark, base, "discount"), snapshot.read(spark, base, "product_storage"),
-                snapshot.read(spark, base, "pending"), meta.max_ts)
-
-    def _tables(self, before: int | None, name: str, schema: str, base: DataFrame) -> DataFrame:
-        added = read_batches(self.spark, f"{self.out}/{name}", schema)
-        if before is not None:
-            added = added.filter(F.col("batch_id") < before)
-        return base.unionByName(added.drop("batch_id"))
+                snapshot.read(spark, base, "pending"), meta.max_ts, (meta.max_order_id, meta.max_line_id))
 
     def apply(self, batch: DataFrame | None, batch_id: int, everything: bool = False) -> None:
-        coupons, stock, pending, seen = self._current(batch_id)
+        coupons, stock, pending, seen, ids = self._current(batch_id)
         names = [c.split(" ")[0] for c in SCHEMAS["app_events"].split(", ")]
         if batch is not None:
             pending = pending.unionByName(batch.select(*names)).dropDuplicates(["event_id"])
@@ -62,15 +57,17 @@ class OrderStream:
         else:
             horizon = F.lit(seen).cast("timestamp_ntz") - F.expr(f"INTERVAL {LATENESS}")
             ready, rest = pending.filter(F.col("ts") < horizon), pending.filter(F.col("ts") >= horizon)
-        view = self.shop.replace(
-            app_events=ready, discount=coupons, product_storage=stock,
-            shop_orders=self._tables(batch_id, "new_orders", ORDER_TABLE, self.shop.shop_orders),
-            order_detail=self._tables(batch_id, "new_lines", LINE_TABLE, self.shop.order_detail))
-        out = orders.order_intake(view)
+        view = self.shop.replace(app_events=ready, discount=coupons, product_storage=stock)
+        out = orders.order_intake(view, id_base=ids)
         for name in ("verdicts", "new_orders", "new_lines"):
             df = out["result"] if name == "verdicts" else out[name]
             df.write.mode("overwrite").parquet(f"{self.out}/{name}/batch_id={batch_id}")
-        meta = self.spark.createDataFrame([(seen,)], "max_ts timestamp_ntz")
+        # The largest ids now in use, so the next batch needs no scan of the order tables.
+        written = [self.spark.read.parquet(f"{self.out}/{n}/batch_id={batch_id}").agg(F.max("id")).first()[0]
+                   for n in ("new_orders", "new_lines")]
+        ids = (max(ids[0], written[0] or 0), max(ids[1], written[1] or 0))
+        meta = self.spark.createDataFrame([(seen, ids[0], ids[1])],
+                                          "max_ts timestamp_ntz, max_order_id bigint, max_line_id bigint")
         snapshot.publish({"discount": out["discount"], "product_storage": out["product_storage"],
                           "pending": rest, "meta": meta}, f"{self.out}/state", f"{batch_id:012d}")
 

@@ -81,3 +81,31 @@ def test_trending_stream_equals_batch(spark, tiny_root, tmp_path):
 def test_order_stream_equals_batch(spark, tiny_root, tmp_path):
     got = order_stream.stream_orders(Shop(spark, tiny_root), str(tmp_path / "o"), str(tmp_path / "c"))
     _same(got, orders.order_intake(Shop(spark, tiny_root))["result"], drop=("order_id",))
+
+
+def _landing_with_static(spark, tiny_root, tmp_path, tables, parts):
+    paths = _split_log(spark, tiny_root, str(tmp_path / "parts"), parts=parts)
+    src = tmp_path / "src"
+    os.makedirs(src)
+    for t in tables:
+        os.link(f"{tiny_root}/{t}.parquet", src / f"{t}.parquet")
+    return paths, src
+
+
+def test_order_stream_over_several_batches_equals_batch(spark, tiny_root, tmp_path):
+    tables = ("accounts", "products", "discount", "product_storage", "shop_orders", "order_detail")
+    paths, src = _landing_with_static(spark, tiny_root, tmp_path, tables, 3)
+    landing = src / "app_events.parquet"
+    _land(paths, str(landing), 3)
+    got = order_stream.stream_orders(Shop(spark, str(src)), str(tmp_path / "o"), str(tmp_path / "c"), max_files=1)
+    _same(got, orders.order_intake(Shop(spark, tiny_root))["result"], drop=("order_id",))
+
+
+def test_session_stream_over_restart_equals_batch(spark, tiny_root, tmp_path):
+    paths, src = _landing_with_static(spark, tiny_root, tmp_path, ("accounts",), 3)
+    landing = src / "app_events.parquet"
+    _land(paths, str(landing), 1)
+    sessions.stream_sessions(Shop(spark, str(src)), str(tmp_path / "o"), str(tmp_path / "c"), max_files=1)
+    _land(paths, str(landing), 3)
+    got = sessions.stream_sessions(Shop(spark, str(src)), str(tmp_path / "o"), str(tmp_path / "c"), max_files=1)
+    _same(got, accounts.resolve_sessions(Shop(spark, tiny_root))["result"])
