@@ -16,6 +16,7 @@ from emporia.functions.columns import (
     ADMIN_LEVELS, BILL_STATUSES, CARRIERS, DEPARTMENTS, DISCOUNT_TYPES, ORDER_STATUSES, PAYMENT_METHODS, ROLES,
     SEXES, conform, declared, is_one_of,
 )
+from emporia.session import checkpointed
 from emporia.sources.tables import SHOP_TABLES, Shop
 
 
@@ -199,9 +200,10 @@ def check_foreign_keys(shop: Shop) -> DataFrame:
 
 
 def integrity_audit(shop: Shop) -> dict[str, DataFrame]:
-    rows = check_rows(shop)
-    keys = check_unique(shop)
-    refs = check_foreign_keys(shop)
+    # The detail lists are both published and summarised: materialise each once.
+    rows = checkpointed(check_rows(shop))
+    keys = checkpointed(check_unique(shop))
+    refs = checkpointed(check_foreign_keys(shop))
     summary = (
         rows.groupBy("table_name", F.lit("rows").alias("check_kind"), "rule").count()
         .unionByName(keys.groupBy("table_name", F.lit("unique").alias("check_kind"),
@@ -242,6 +244,8 @@ def ingest_tables(shop: Shop, tables: list[str] = SHOP_TABLES) -> dict[str, Data
         flagged = distinct.join(dup_ids, idc, "left").withColumn(
             "_reasons", F.array_compact(F.concat(broken_rules(distinct, t),
                                                  F.array(F.when(F.col("_dup"), F.lit("duplicate_id"))))))
+        # Valid rows, quarantine and counts all come from the flagged rows: materialise them once.
+        flagged = checkpointed(flagged)
         bad = F.size("_reasons") > 0
         out[t] = normalise_enums(flagged.filter(~bad).select(*raw.columns), t)
         quarantine.append(flagged.filter(bad).select(
