@@ -43,3 +43,39 @@ def test_bucketed_running_sum_matches_plain_sum(spark, rows, width):
     for i, k, t, v in data:
         want[i] = sum(v2 for i2, k2, t2, v2 in data if k2 == k and (t2, i2) < (t, i))
     assert got == want
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 3000)), min_size=1, max_size=40), st.integers(60, 900))
+def test_gap_segments_match_plain_split(spark, rows, slot):
+    """A new segment starts exactly where a key's events pause for 180 s or more, across slot boundaries."""
+    import datetime as dt
+
+    from emporia.functions.sequence import gap_segments
+
+    t0 = dt.datetime(2026, 1, 1)
+    data = [(i + 1, k, t0 + dt.timedelta(seconds=s)) for i, (k, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "event_id bigint, user_id bigint, ts timestamp_ntz")
+    slot_col = F.floor(F.unix_micros(F.col("ts").cast("timestamp")) / (slot * 1_000_000))
+    got = {r.event_id: r.seg_id for r in gap_segments(df, "user_id", 180, slot_col).collect()}
+    want, last, seg = {}, {}, {}
+    for eid, k, ts in sorted(data, key=lambda r: (r[1], r[2], r[0])):
+        if k not in last or (ts - last[k]) >= dt.timedelta(seconds=180):
+            seg[k] = eid
+        want[eid] = seg[k]
+        last[k] = ts
+    assert got == want
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(0, 10_000), min_size=1, max_size=40))
+def test_arrival_watermark_matches_plain_max(spark, values):
+    """The latest value among earlier ids, computed by id ranges, equals the plain prefix maximum."""
+    from emporia.functions.sequence import running_max_before
+
+    data = [(i + 1, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(data, "event_id bigint, v bigint")
+    got = {r.event_id: r.m for r in running_max_before(df, "event_id", F.col("v"),
+                                                       F.floor(F.col("event_id") / 7), "m").collect()}
+    want = {i: (max(v for j, v in data if j < i) if i > 1 else None) for i, _ in data}
+    assert got == want
