@@ -31,11 +31,11 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(FOLD).split()
 
 
-def build_index(docs: DataFrame, terms: set[bytes]) -> DataFrame:
+def build_index(docs: DataFrame, terms: set[bytes], gap: int = 1) -> DataFrame:
     """Postings of ``terms`` in the whole texts of ``docs`` (doc_id, text).
 
-    Positions count through a segment's documents, with a gap between two
-    documents. The rows without a term hold the segment's document ids, their
+    Positions count through a segment's documents, with ``gap`` free ones
+    between two documents. The rows without a term hold the segment's document ids, their
     first positions and word counts, so documents without any term stay
     listed. Null and empty texts have no words.
     """
@@ -47,8 +47,8 @@ def build_index(docs: DataFrame, terms: set[bytes]) -> DataFrame:
         import uuid
 
         number_of, name_of = shared.value
-        starts = np.cumsum([0, *(n + 1 for n in counts[:-1])])
-        flat = np.concatenate([np.r_[f, -1] for f in found]) if found else np.zeros(0, np.int32)
+        starts = np.cumsum([0, *(n + gap for n in counts[:-1])])
+        flat = np.concatenate([np.r_[f, [-1] * gap] for f in found]) if found else np.zeros(0, np.int32)
         order = np.argsort(flat, kind="stable").astype("<i4")
         order = order[np.searchsorted(flat[order], 0):]
         cuts = np.flatnonzero(np.diff(flat[order])) + 1
@@ -79,8 +79,8 @@ def build_index(docs: DataFrame, terms: set[bytes]) -> DataFrame:
     return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, INDEX), "positional-index")
 
 
-def _starts(keys: np.ndarray, span: int, phrases: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray]:
-    """Phrase numbers and start positions in one segment.
+def _starts(keys: np.ndarray, span: int, phrases: np.ndarray, slack: int) -> tuple[np.ndarray, ...]:
+    """Phrase numbers, start positions and positions of the rarest term in one segment.
 
     ``keys`` are term * span + position in ascending order; ``phrases`` has a
     row of term numbers per phrase. Each term must lie within ``slack`` words
@@ -94,14 +94,15 @@ def _starts(keys: np.ndarray, span: int, phrases: np.ndarray, slack: int) -> tup
     n = count[alive, first]
     which = np.repeat(alive, n)
     at = np.repeat(low[alive, first] - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
-    start = keys[at] % span - np.repeat(first, n)
+    rare = keys[at] % span
+    start = rare - np.repeat(first, n)
     order = np.repeat(order, n, axis=0)
     for k in range(1, phrases.shape[1]):
         term, place = phrases[which, order[:, k]], start + order[:, k]
         near = np.searchsorted(keys, term * span + np.maximum(place - slack, 0))
         hit = (keys[np.minimum(near, len(keys) - 1)] <= term * span + place + slack) & (near < len(keys)) & (place + slack >= 0)
-        which, start, order = which[hit], start[hit], order[hit]
-    return which, start
+        which, start, rare, order = which[hit], start[hit], rare[hit], order[hit]
+    return which, start, rare
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 0) -> DataFrame:
@@ -120,7 +121,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
         raise ValueError(f"items hold more than {MOST_ITEM_BYTES} bytes of text; search them in parts")
     passages = [(r.item_id, words(bytes(r.text))) for r in items.collect()]
     terms = {w for _, own in passages for w in own}
-    index = build_index(docs, terms)
+    index = build_index(docs, terms, 1 + 2 * slack)
     number = {t: i for i, t in enumerate(sorted(terms))}
     phrases: dict[int, dict[tuple, set[str]]] = {}
     for item, own in passages:
@@ -139,10 +140,9 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
         keys = np.concatenate([t * span + np.frombuffer(p, "<i4").astype(np.int64) for t, p in lists] or [np.zeros(0, np.int64)])
         edge, found = np.zeros(span + 1, np.int32), [set() for _ in ids]
         for table, names in wanted if len(keys) else ():
-            which, start = _starts(keys, span, table, slack)
-            start = np.maximum(start, 0)
-            doc = np.searchsorted(starts, start, side="right") - 1
-            np.add.at(edge, start, 1)
+            which, start, rare = _starts(keys, span, table, slack)
+            doc = np.searchsorted(starts, rare, side="right") - 1
+            np.add.at(edge, np.maximum(start, starts[doc]), 1)
             np.add.at(edge, np.minimum(start + table.shape[1], starts[doc] + counts[doc]), -1)
             for d, w in set(zip(doc.tolist(), which.tolist())):
                 found[d].update(names[w])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_DOCS = 400
-DICTIONARY_BYTES = 64 << 10
+DICTIONARY_BYTES = 110_000
 CHUNK = 4096
 UNKNOWN = "und"
 #: Bytes outside letters, folded to a space so that numbers and symbols do not count.
@@ -40,7 +40,8 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, size: int = DICTION
     drawn = labelled.join(F.broadcast(totals), "lang").filter(draw * F.col("n") < sample_docs)
     content: dict[str, bytes] = {}
     for row in drawn.select("lang", piece.alias("text")).distinct().orderBy("lang", "text").collect():
-        content[row.lang] = content.get(row.lang, b"") + normalised(row.text)[: 2 * size // sample_docs]
+        distinct = b" ".join(dict.fromkeys(normalised(row.text).split()))
+        content[row.lang] = content.get(row.lang, b"") + distinct[: 2 * size // sample_docs] + b" "
     return {lang: text[-size:] for lang, text in content.items()}
 
 

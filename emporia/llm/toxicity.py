@@ -2,7 +2,8 @@
 
 A word's vector is the mean of the vectors of the word and of its character
 n-grams, so a misspelt word lies near the word it stands for. A document is
-the mean of its words' vectors; embeddings and classifier are trained
+the mean of its distinct words' vectors, padded with a few empty ones so that
+no word of a short text weighs too much; embeddings and classifier are trained
 together, in numpy, on a bounded sample of labelled documents.
 """
 
@@ -24,6 +25,7 @@ SAMPLE_DOCS = 6000
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 MEMORY_WORDS = 500_000
+PADDING = 10
 
 
 def subwords(own: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -67,14 +69,17 @@ def sample(labelled: DataFrame, docs: int = SAMPLE_DOCS) -> list[tuple[bytes, in
     return [(bytes(r.text), int(r.toxic)) for r in rows.collect()]
 
 
-def fit(examples: list[tuple[bytes, int]], epochs: int = 6, rate: float = 0.5, seed: int = 5) -> Model:
-    """Train embeddings and softmax together; without examples of both classes every score is the same."""
+def fit(examples: list[tuple[bytes, int]], steps: int = 24_000, rate: float = 0.5, seed: int = 5) -> Model:
+    """Train embeddings and softmax together, one document a step.
+
+    Without examples of both classes every score is the same.
+    """
     bags = []
     for text, toxic in examples:
-        own = words(text)
+        own = list(dict.fromkeys(words(text)))
         if own:
             number, bucket = subwords(own)
-            each = 1 / np.bincount(number)[number] / len(own)
+            each = 1 / np.bincount(number)[number] / (len(own) + PADDING)
             rows, where = np.unique(bucket, return_inverse=True)
             bags.append((rows.astype(np.int32), np.bincount(where, each).astype(np.float32), toxic))
     share = float(np.mean([b[2] for b in bags])) if bags else 0.0
@@ -84,7 +89,7 @@ def fit(examples: list[tuple[bytes, int]], epochs: int = 6, rate: float = 0.5, s
     vectors = random.uniform(-0.5, 0.5, (BUCKETS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
     classes, offset = np.zeros((2, DIMENSIONS), np.float32), np.zeros(2, np.float32)
     squares, class_squares = np.full(BUCKETS, 1e-6, np.float32), 1e-6
-    for _ in range(epochs):
+    for _ in range(-(-steps // len(bags))):
         for k in random.permutation(len(bags)):
             rows, each, toxic = bags[k]
             mean = each @ vectors[rows]
@@ -115,13 +120,13 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             found = []
             for text in as_bytes(batch.column("text")):
-                own = words(text)
-                new = list({w for w in own if w not in known})
+                own = list(dict.fromkeys(words(text)))
+                new = [w for w in own if w not in known]
                 if len(known) + len(new) > MEMORY_WORDS:
-                    known, new = {}, list(set(own))
+                    known, new = {}, own
                 if new:
                     known.update(zip(new, word_weights(new, weight).tolist()))
-                found.append(offset + (sum(map(known.__getitem__, own)) / len(own) if own else 0.0))
+                found.append(offset + sum(map(known.__getitem__, own)) / (len(own) + PADDING))
             logits = np.clip(np.array(found, float), -500, 500)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-logits)))], ["doc_id", "score"])
 
