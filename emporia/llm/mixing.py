@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from emporia.llm.tables import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-BUCKET_ROWS = 10_000
+BUCKET_ROWS = 1000
 
 
 def word_count(text: Column) -> Column:
