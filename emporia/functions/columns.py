@@ -52,11 +52,21 @@ def is_one_of(c: str | Column, values: list[str]) -> Column:
 
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:
-    """Select the columns of ``ddl`` in order, cast to the declared types."""
+    """Select the columns of ``ddl`` in order, cast to the declared types.
+
+    A value that its declared type cannot hold becomes NULL.
+    """
     schema = StructType.fromDDL(ddl)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def as_of_ts(value: str) -> Column:
     """A timestamp_ntz literal for an ``as_of`` parameter."""
     return F.lit(value).cast("timestamp_ntz")
+
+
+def valid_json(name: str) -> Column:
+    """True if the text is exactly one JSON value by the standard's own rules; false for NULL."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    one = F.from_json(F.concat(F.lit("["), F.col(name), F.lit("]")), "array<string>", strict)
+    return F.coalesce(F.size(one) == 1, F.lit(False))

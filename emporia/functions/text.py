@@ -23,15 +23,14 @@ STOPWORDS = [
     "will", "with", "und", "www",
 ]
 
-# Latin letter blocks whose precomposed letters carry accents.
-_ACCENTED_BLOCKS = [(0x00C0, 0x024F), (0x1E00, 0x1EFF)]
+# Code points after this one have no canonical decomposition.
+_LAST_DECOMPOSED = 0x2FA1D
 
 
 def _accent_map() -> tuple[str, str]:
     src, dst = ["đ", "Đ"], ["d", "D"]
-    for lo, hi in _ACCENTED_BLOCKS:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
+    for ch in map(chr, range(0x80, _LAST_DECOMPOSED + 1)):
+        if unicodedata.decomposition(ch):
             base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
             if len(base) == 1 and base != ch:
                 src.append(ch)

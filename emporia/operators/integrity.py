@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions.columns import (
+    valid_json,
     ADMIN_LEVELS, BILL_STATUSES, CARRIERS, DEPARTMENTS, DISCOUNT_TYPES, ORDER_STATUSES, PAYMENT_METHODS, ROLES,
     SEXES, conform, declared, is_one_of,
 )
@@ -34,8 +35,7 @@ def row_rules() -> dict[str, list[tuple[str, Column]]]:
         "products": [
             ("price_negative", F.col("price") < 0),
             ("name_too_long", _too_long("name", 255)),
-            ("detail_not_json", F.col("detail").isNotNull() & F.try_parse_json("detail").isNull()
-             & F.from_json("detail", "map<string,string>").isNull()),
+            ("detail_not_json", F.col("detail").isNotNull() & ~valid_json("detail")),
         ],
         "warehouses": [
             ("capacity_not_positive", F.col("capacity") <= 0),
@@ -251,7 +251,7 @@ def ingest_tables(shop: Shop, tables: list[str] = SHOP_TABLES) -> dict[str, Data
         quarantine.append(flagged.filter(bad).select(
             F.lit(t).alias("table_name"), F.col(idc).alias("id"), F.col("_reasons").alias("reasons"),
             F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("row")))
-        summary.append(flagged.agg(F.sum("_copies").alias("rows_read"), F.count("*").alias("rows_distinct"),
+        summary.append(flagged.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows_read"), F.count("*").alias("rows_distinct"),
                                    F.count_if(bad).alias("rows_quarantined")).withColumn("table_name", F.lit(t)))
     res = reduce(DataFrame.unionByName, summary).withColumn(
         "rows_valid", F.col("rows_distinct") - F.col("rows_quarantined"))

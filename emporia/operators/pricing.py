@@ -70,7 +70,7 @@ def price_lines(lines: DataFrame, shop: Shop, counter: Column | None = None) ->
         & (F.col("c_min_value_apply") <= F.col("quantity") * F.col("unit_price"))
     )
     df = df.withColumn("discount", cp.flat_discount(applies, "c_"))
-    df = df.withColumn("subtotal", (F.col("unit_price") * F.col("quantity") - F.col("discount")).cast("decimal(15,2)"))
+    df = df.withColumn("subtotal", (F.col("unit_price") * F.col("quantity") - F.col("discount")).cast("decimal(20,2)"))
     return df.drop(*[c for c in df.columns if c.startswith("c_") or c == "_p_category"])
 
 
@@ -111,10 +111,11 @@ def order_totals(shop: Shop, subtotals: DataFrame | None = None) -> DataFrame:
     subtotals = line_subtotals(shop) if subtotals is None else subtotals
     sums = subtotals.groupBy("order_id").agg(F.sum("subtotal").alias("lines_total"))
     orders = shop.shop_orders.select(F.col("id").alias("order_id"), "discount_order_id", F.col("date").alias("t"))
-    df = orders.join(sums, "order_id", "left").withColumn(
+    df = orders.join(sums, "order_id", "left").withColumn("_empty", F.col("lines_total").isNull()).withColumn(
         "lines_total", F.coalesce(F.col("lines_total"), zero()).cast("decimal(20,2)"))
     df = discount_orders(df, shop)
-    return df.withColumn("total_amount", (F.col("lines_total") - F.col("discount")).cast("decimal(20,2)"))
+    total = F.when(F.col("_empty"), zero()).otherwise(F.col("lines_total") - F.col("discount"))
+    return df.withColumn("total_amount", total.cast("decimal(20,2)")).drop("_empty")
 
 
 ORDER_TOTAL_COLUMNS = "order_id bigint, lines_total decimal(20,2), discount decimal(15,2), total_amount decimal(20,2)"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +22,11 @@ def publish_and_read(spark: SparkSession, job: str, result: DataFrame, source: s
                      partition_by: dict[str, list[str]] | None = None, **tables: DataFrame) -> DataFrame:
     """Publish ``result`` and the changed ``tables`` as one snapshot; return ``result`` read back.
 
-    With ``source`` the snapshot goes to a folder fixed by job and input, so
-    a rerun replaces it rather than adding another. Reading the published
+    With ``source`` the snapshots of a job over one input share a folder. Each
+    run adds a version there, so results read earlier stay whole. Reading the published
     copy cuts the lineage, so callers that keep working on the result do
     not recompute the job.
     """
     root = stable_dir(spark, job, source) if source else new_run_dir(spark, job)
-    base = snapshot.publish({"result": result, **tables}, root, "current", partition_by)
-    return snapshot.read(spark, base, "result")
+    base = snapshot.publish({"result": result, **tables}, root, f"{time.time_ns():020d}", partition_by)
+    return spark.read.schema(result.schema).parquet(f"{base}/result").select(*result.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporia.operators import ranking
-from emporia.session import new_run_dir
+from emporia.plans.publishing import stable_dir
 from emporia.sources.tables import Shop
 
 # Moment at which the leaderboard job refreshes and serves the board.
@@ -17,7 +17,7 @@ def trending_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trending_refresh(spark: SparkSession, root: str) -> DataFrame:
-    board_root = new_run_dir(spark, "leaderboard")
+    board_root = stable_dir(spark, "leaderboard", root)
     return ranking.serve_leaderboard(Shop(spark, root), board_root, TRENDING_AS_OF, limit=10)
 
 

@@ -11,12 +11,13 @@ from emporia.sources import snapshot
 from emporia.sources.tables import SCHEMAS, Shop
 from emporia.streaming.common import LATENESS, read_batches, read_stream, run_until_caught_up, with_event_time
 
-
+# Versions per batch: the batch itself and the flushes after it.
+FLUSHES = 1_000_000
 
 class OrderStream:
     """State of the order stream under ``out``.
 
-    * ``state/<batch>/``: published per batch (marker last): coupon table,
+    * ``state/<version>/``: published per batch (marker last): coupon table,
       stock table, requests still pending, the latest ts seen and the
       largest order and line ids in use.
     * ``verdicts``, ``new_orders``, ``new_lines``: one folder per batch.
@@ -25,6 +26,8 @@ class OrderStream:
     is more than the lateness allowance behind the latest ts seen), so
     requests are applied in (ts, event_id) order even when they arrive
     late; ``flush`` applies whatever is still pending when the stream stops.
+    Versions leave room for flushes after each batch, so a flush never takes
+    the place of a batch that Spark has yet to number.
     """
 
     def __init__(self, shop: Shop, out: str):
@@ -45,8 +48,11 @@ class OrderStream:
         return (snapshot.read(spark, base, "discount"), snapshot.read(spark, base, "product_storage"),
                 snapshot.read(spark, base, "pending"), meta.max_ts, (meta.max_order_id, meta.max_line_id))
 
-    def apply(self, batch: DataFrame | None, batch_id: int, everything: bool = False) -> None:
-        coupons, stock, pending, seen, ids = self._current(batch_id)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._apply(batch, batch_id * FLUSHES)
+
+    def _apply(self, batch: DataFrame | None, version: int, everything: bool = False) -> None:
+        coupons, stock, pending, seen, ids = self._current(version)
         names = [c.split(" ")[0] for c in SCHEMAS["app_events"].split(", ")]
         if batch is not None:
             pending = pending.unionByName(batch.select(*names)).dropDuplicates(["event_id"])
@@ -61,20 +67,21 @@ class OrderStream:
         out = orders.order_intake(view, id_base=ids)
         for name in ("verdicts", "new_orders", "new_lines"):
             df = out["result"] if name == "verdicts" else out[name]
-            df.write.mode("overwrite").parquet(f"{self.out}/{name}/batch_id={batch_id}")
+            df.write.mode("overwrite").parquet(f"{self.out}/{name}/batch_id={version}")
         # The largest ids now in use, so the next batch needs no scan of the order tables.
-        written = [self.spark.read.parquet(f"{self.out}/{n}/batch_id={batch_id}").agg(F.max("id")).first()[0]
+        written = [self.spark.read.parquet(f"{self.out}/{n}/batch_id={version}").agg(F.max("id")).first()[0]
                    for n in ("new_orders", "new_lines")]
         ids = (max(ids[0], written[0] or 0), max(ids[1], written[1] or 0))
         meta = self.spark.createDataFrame([(seen, ids[0], ids[1])],
                                           "max_ts timestamp_ntz, max_order_id bigint, max_line_id bigint")
         snapshot.publish({"discount": out["discount"], "product_storage": out["product_storage"],
-                          "pending": rest, "meta": meta}, f"{self.out}/state", f"{batch_id:012d}")
+                          "pending": rest, "meta": meta}, f"{self.out}/state", f"{version:020d}")
 
     def flush(self) -> None:
         """Apply every pending request (the stream has stopped; nothing earlier can arrive)."""
         done = [int(v) for v in snapshot.list_dirs(self.spark, f"{self.out}/state")]
-        self.apply(None, (max(done) + 1) if done else 0, everything=True)
+        if done:
+            self._apply(None, max(done) + 1, everything=True)
 
     def verdicts(self) -> DataFrame:
         df = read_batches(self.spark, f"{self.out}/verdicts", orders.INTAKE_COLUMNS)

@@ -1,6 +1,7 @@
 """Each stream ends equal to its batch twin, also when stopped and restarted."""
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -63,7 +64,7 @@ def test_carts_stream_equals_batch_after_restart(spark, tiny_root, tmp_path):
     src = tmp_path / "src"
     os.makedirs(src)
     for t in ("products", "product_storage", "shopping_cart", "accounts"):
-        os.link(f"{tiny_root}/{t}.parquet", src / f"{t}.parquet")
+        shutil.copy(f"{tiny_root}/{t}.parquet", src / f"{t}.parquet")
     landing = src / "app_events.parquet"
     _land(paths, str(landing), 1)
     shop = Shop(spark, str(src))
@@ -88,7 +89,7 @@ def _landing_with_static(spark, tiny_root, tmp_path, tables, parts):
     src = tmp_path / "src"
     os.makedirs(src)
     for t in tables:
-        os.link(f"{tiny_root}/{t}.parquet", src / f"{t}.parquet")
+        shutil.copy(f"{tiny_root}/{t}.parquet", src / f"{t}.parquet")
     return paths, src
 
 
