@@ -17,9 +17,12 @@ from __future__ import annotations
 
 import re
 import struct
+import sys
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,7 @@ MASK = 0xA282EAD8
 #: The characters that Unicode calls white space.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-MEMORY_PIECES = 400_000
+MEMORY_PIECES = 250_000
 INDEX = "doc_id long, file string, part int, offset long, bytes long, first long, n_tokens long"
 
 
@@ -50,10 +53,16 @@ class PieceEncoder:
     in a row. Each distinct piece goes through the tokenizer once.
     """
 
-    def __init__(self, path: str, dtype: str):
+    def __init__(self, path: str, width: int):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.dtype, self.known = Tokenizer.from_file(path), dtype, {}
+        self.tokenizer, self.width, self.known = Tokenizer.from_file(path), width, {}
+
+    def pack(self, ids: list[int]) -> bytes:
+        found = array("H" if self.width == 2 else "I", ids)
+        if sys.byteorder == "big":
+            found.byteswap()
+        return found.tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
@@ -62,10 +71,16 @@ class PieceEncoder:
             if len(self.known) + len(new) > MEMORY_PIECES:
                 self.known, new = {}, list(set(pieces))
             for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, dtype=self.dtype).tobytes()
+                self.known[piece] = self.pack(found.ids)
             yield b"".join(map(self.known.__getitem__, pieces))
 
 
+@cache
+def shared_encoder(path: str, width: int) -> PieceEncoder:
+    """One encoder per Python worker, so that later tasks find the pieces of earlier ones."""
+    return PieceEncoder(path, width)
+
+
 def write_records(docs: DataFrame, tokenizer: str, end_id: int = 0, width: int = 2) -> DataFrame:
     """Encode ``docs`` (doc_id, text), write record files in ascending doc_id order, return the offset index.
 
@@ -74,13 +89,13 @@ def write_records(docs: DataFrame, tokenizer: str, end_id: int = 0, width: int =
     empty; each document ends with ``end_id``. A retried task writes a new
     file, and only files named in the index count.
     """
-    folder, dtype = shared_uri(docs.sparkSession, "records"), f"<u{width}"
+    folder = shared_uri(docs.sparkSession, "records")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, out, offset, first = PieceEncoder(tokenizer, dtype), None, 0, 0
-        end, part = np.array([end_id], dtype=dtype).tobytes(), TaskContext.get().partitionId()
+        encoder, out, offset, first = shared_encoder(tokenizer, width), None, 0, 0
+        end, part = encoder.pack([end_id]), TaskContext.get().partitionId()
         name = f"{folder}/part-{part:06d}-{uuid.uuid4().hex[:8]}.records"
         for batch in batches:
             if out is None:
