@@ -79,10 +79,9 @@ def scan_licences(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     passages = F.array_distinct(F.concat(F.split(text, r"\n"), F.split(text, r"\n\s*\n")))
     rows = docs.filter("text IS NOT NULL").select("doc_id", F.explode(passages).alias("passage"))
     n = F.size("words") - 1
-    fits = F.lit(False)
-    for size in sorted({len(t.grams) for t in known}):
-        fits = fits | n.between(low * size, high * size)
-    rows = rows.select("doc_id", _words(F.col("passage")).alias("words")).filter(fits)
+    sizes = {len(t.grams) for t in known}
+    fits = [k for k in range(int(high * max(sizes)) + 1) if any(low * s <= k <= high * s for s in sizes)]
+    rows = rows.select("doc_id", _words(F.col("passage")).alias("words")).filter(n.isin(fits))
     rows = rows.select("doc_id", n.alias("n"), _bigrams(F.col("words")).alias("grams"))
     near = F.filter(literal, lambda t: F.col("n").between(low * t["n"], high * t["n"]))
     scored = F.transform(near, lambda t: F.struct(
