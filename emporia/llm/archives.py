@@ -61,6 +61,11 @@ def read_arc(uri: str) -> Iterator[tuple[dict[str, str], bytes]]:
             yield fields, content
 
 
+def _one_task_each(files: DataFrame, column: str) -> DataFrame:
+    """A fixed number of partitions: file names are few bytes, which Spark would otherwise merge into one task."""
+    return files.repartition(max(1, files.count()), column)
+
+
 def _time(date: str) -> str:
     return datetime.strptime(date.ljust(14, "0"), "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -89,7 +94,7 @@ def catalogue(files: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
                                                      ["file", "record", "url", "date", "http", "digest", "payload_bytes"])
 
-    return stored(files.select("file").mapInArrow(run, CATALOGUE), "arc-catalogue")
+    return stored(_one_task_each(files.select("file"), "file").mapInArrow(run, CATALOGUE), "arc-catalogue")
 
 
 def convert(files: DataFrame, latest: Column, least_bytes: int = 1000) -> DataFrame:
@@ -134,7 +139,7 @@ def convert(files: DataFrame, latest: Column, least_bytes: int = 1000) -> DataFr
                 out.write(_warc(kind, _record_id(arc, n - 1), warc, content))
         return pd.DataFrame({"arc": [arc], "warc": [name], "records": [n]})
 
-    work = files.select("file").join(again, "file", "left")
+    work = files.select("file").join(again, "file", "left").repartition(max(1, files.count()), "file")
     return stored(work.groupBy("file").applyInPandas(write, "arc string, warc string, records long"), "warc-files")
 
 
@@ -165,5 +170,5 @@ def read_warc(files: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
                                                      ["record_id", "record_type", "refers_to", "url", "http", "digest", "payload_bytes"])
 
-    return files.select("warc").mapInArrow(
+    return _one_task_each(files.select("warc"), "warc").mapInArrow(
         run, "record_id string, record_type string, refers_to string, url string, http map<string,string>, digest string, payload_bytes long")

@@ -84,9 +84,10 @@ def scan_licences(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     rows = rows.select("doc_id", _words(F.col("passage")).alias("words")).filter(n.isin(fits))
     rows = rows.select("doc_id", n.alias("n"), _bigrams(F.col("words")).alias("grams"))
     near = F.filter(literal, lambda t: F.col("n").between(low * t["n"], high * t["n"]))
-    scored = F.transform(near, lambda t: F.struct(
-        (-2 * F.size(F.array_intersect(F.col("grams"), t["grams"])) / (F.col("n") + t["n"])).alias("loss"), t["licence"].alias("licence")))
-    best = rows.select("doc_id", F.array_min(scored).alias("best")).filter(F.col("best.loss") <= -least)
+    # Binding the bigrams to a lambda variable computes them once, not once per template.
+    scored = F.transform(F.array("grams"), lambda grams: F.array_min(F.transform(near, lambda t: F.struct(
+        (-2 * F.size(F.array_intersect(grams, t["grams"])) / (F.col("n") + t["n"])).alias("loss"), t["licence"].alias("licence")))))
+    best = rows.select("doc_id", F.explode(scored).alias("best")).filter(F.col("best.loss") <= -least)
     found = best.groupBy("doc_id", "best.licence").agg(F.min("best.loss").alias("loss"))
     found = found.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("licence", (-F.col("loss")).alias("dice")))).alias("licences"))
     none = F.array().cast("array<struct<licence:string,dice:double>>")
