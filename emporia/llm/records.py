@@ -15,6 +15,7 @@ lets a training job read the records in any order.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import sys
@@ -77,7 +78,11 @@ class PieceEncoder:
 
 @cache
 def shared_encoder(path: str, width: int) -> PieceEncoder:
-    """One encoder per Python worker, so that later tasks find the pieces of earlier ones."""
+    """One encoder per Python worker, so that later tasks find the pieces of earlier ones.
+
+    Spark runs a task per core already, so the tokenizer gets no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return PieceEncoder(path, width)
 
 
