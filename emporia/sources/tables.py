@@ -55,6 +55,8 @@ SCHEMAS: dict[str, str] = {
         "id bigint, customer_id bigint, product_id bigint, rating smallint, content string, "
         "date timestamp_ntz"
     ),
+    "categories": "id bigint, name string",
+    "wish_list": "id bigint, customer_id bigint, product_id bigint",
     "shopping_cart": "id bigint, customer_id bigint, product_id bigint, quantity int, date timestamp_ntz",
     "app_events": (
         "event_id bigint, ts timestamp_ntz, op string, user_id bigint, token string, "
@@ -63,7 +65,7 @@ SCHEMAS: dict[str, str] = {
     ),
 }
 
-# The eleven shop tables (everything but the request log).
+# The eleven tables that the ingest checks and publishes together.
 SHOP_TABLES = [
     "products", "warehouses", "product_storage", "discount", "accounts", "shop_orders",
     "order_detail", "bill", "delivery", "reviews", "shopping_cart",
