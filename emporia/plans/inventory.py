@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.operators import inventory
+from emporia.operators import inventory, rebalance
 from emporia.plans.publishing import publish_and_read
 from emporia.sources.tables import Shop
 
@@ -25,6 +25,10 @@ def stock_coverage(spark: SparkSession, root: str) -> DataFrame:
     return inventory.stock_coverage(Shop(spark, root))
 
 
+def warehouse_rebalance(spark: SparkSession, root: str) -> DataFrame:
+    return rebalance.warehouse_rebalance(Shop(spark, root))
+
+
 def allocate_order_lines(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
     out = inventory.allocate_order_lines(shop)

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from emporia.operators import inventory
+from emporia.operators import inventory, rebalance
 from emporia.sources.tables import Shop
 
 from support import assert_same_rows
@@ -11,6 +11,7 @@ CASES = [
     ("quote_items", inventory.quote_items, inventory.QUOTE_ITEMS_SQL),
     ("allocate_demand", inventory.allocate_demand, inventory.ALLOCATE_DEMAND_SQL),
     ("stock_coverage", inventory.stock_coverage, inventory.STOCK_COVERAGE_SQL),
+    ("warehouse_rebalance", rebalance.warehouse_rebalance, rebalance.WAREHOUSE_REBALANCE_SQL),
 ]
 
 
