@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.operators import inventory, rebalance
+from emporia.operators import forecast, inventory, rebalance
 from emporia.plans.publishing import publish_and_read
 from emporia.sources.tables import Shop
 
@@ -37,3 +37,7 @@ def allocate_order_lines(spark: SparkSession, root: str) -> DataFrame:
         picks=out["picks"], shortfall=out["shortfall"],
         product_storage=inventory.stock_table_after(shop.product_storage, out["stock"]),
     )
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.demand_forecast(Shop(spark, root))
