@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporia.operators import carts
 from emporia.plans.publishing import publish_and_read
@@ -14,8 +15,9 @@ RESOLVE_AS_OF = "2026-06-30 12:00:00"
 
 
 def add_to_cart(spark: SparkSession, root: str) -> DataFrame:
-    result = carts.add_to_cart(Shop(spark, root))
-    return publish_and_read(spark, "add_to_cart", result, source=root, shopping_cart=result)
+    shop = Shop(spark, root)
+    result = checkpointed(carts.add_to_cart(shop))
+    return publish_and_read(spark, "add_to_cart", result, source=root, shopping_cart=carts.cart_table(shop, result))
 
 
 def cart_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -36,8 +38,12 @@ def resolve_carts(spark: SparkSession, root: str) -> DataFrame:
 
 def sync_carts(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
-    result = carts.sync_carts(shop, carts.final_carts(checkpointed(carts.replay(shop))))
-    return publish_and_read(spark, "sync_carts", result, source=root, shopping_cart=result)
+    finals = carts.final_carts(checkpointed(carts.replay(shop)))
+    result = checkpointed(carts.sync_carts(shop, finals))
+    written = finals.select(F.col("user_id").alias("customer_id"), "product_id",
+                            (F.col("expires_at") - F.expr(f"INTERVAL {carts.CART_TTL_S} SECONDS")).alias("date"))
+    table = carts.cart_table(shop, result.join(written, ["customer_id", "product_id"], "left"))
+    return publish_and_read(spark, "sync_carts", result, source=root, shopping_cart=table)
 
 
 def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:

@@ -61,7 +61,8 @@ def publish(
     for name, df in tables.items():
         cols = (partition_by or {}).get(name)
         if cols:
-            df = df.repartition(*cols)
+            # Unlike repartition, this lets Spark split a value with very many rows over several tasks.
+            df = df.hint("rebalance", *cols)
         writer = df.write.mode("overwrite")
         if cols:
             writer = writer.partitionBy(*cols)
