@@ -1,16 +1,21 @@
 """Find licence texts and notices by their word bigrams.
 
-Every line and every paragraph of a document is normalised and compared to
-licence templates by the Dice coefficient. Sizes bound that coefficient, so a
-passage meets only the templates of about its own length. All of it is
-DataFrame code.
+A document is read as one run of words, so line breaks, comment marks and
+words beside a notice do not matter. Wherever one of a template's rare bigrams
+occurs, the words that line up with the template are compared to it by the Dice
+coefficient. A passage that reaches the wanted coefficient must hold some of
+those bigrams, so none is missed for lack of one. All of it is DataFrame code.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter, defaultdict
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporia.llm.tables import stored
+
 #: Notices and grants by which common licences are recognised.
 TEMPLATES = {
     "Apache-2.0": [
@@ -58,37 +63,79 @@ def _bigrams(words: Column) -> Column:
     return F.slice(pairs, 1, F.size(words) - 1)
 
 
+def _anchors(templates: list[list[str]], least: float) -> list[tuple]:
+    """Rare bigrams of each template (given as words) with their places: (gram, template, at, step, need, weight).
+
+    A passage of the wanted coefficient lacks at most ``lacking`` bigrams of
+    its template, so it has at least ``need`` of the anchors.
+    """
+    common = Counter(w for words in templates for w in words)
+    out = []
+    for t, words in enumerate(templates):
+        places = defaultdict(list)
+        for at, pair in enumerate(zip(words, words[1:])):
+            places[pair].append(at)
+        lacking = int(len(places) * (1 - least / (2 - least)) + 1e-9)
+        rare = sorted(places, key=lambda p: (common[p[0]] * common[p[1]], p))[: lacking + 1 + len(places) // 5]
+        out += [(" ".join(pair), t, at, max(1, len(words) // 50), len(rare) - lacking, len(rare) / 20)
+                for pair in rare for at in places[pair]]
+    return out
+
+
 def scan_licences(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, least: float = 0.85) -> DataFrame:
     """Licences named in each whole text of ``docs`` (doc_id, text).
 
     Returns doc_id and licences, an array of (licence, dice) in order of
     licence, with the best coefficient of each. A passage counts for its most
     similar template only, the first by name on a tie, and only from
-    ``least`` up. The coefficient is twice the distinct shared bigrams over
-    the bigrams of both. Null and empty texts, and texts without a licence,
-    have an empty array; rows of the same doc_id share their findings.
+    ``least`` up. The coefficient is twice the shared bigrams over the
+    bigrams of both, each counted once. Null and empty texts, and texts
+    without a licence, have an empty array; rows of the same doc_id share
+    their findings. In templates of over 50 words, passages are placed to a
+    fiftieth of the template's length.
     """
-    known = [(name, text) for name, texts in sorted(templates.items()) for text in texts]
-    known = docs.sparkSession.createDataFrame(known, "licence string, text string")
-    known = known.select("licence", _bigrams(_words(F.col("text"))).alias("grams")).collect()
-    literal = F.array(*[F.struct(F.lit(t.licence).alias("licence"), F.lit(list(t.grams)).alias("grams"),
-                                 F.lit(len(t.grams)).alias("n")) for t in known])
+    spark = docs.sparkSession
+    known = [(t, *x) for t, x in enumerate((name, text) for name, texts in sorted(templates.items()) for text in texts)]
+    known = spark.createDataFrame(known, "template int, licence string, text string").select("template", "licence", _words(F.col("text")).alias("words"))
+    known = sorted(known.collect())
+    anchors = spark.createDataFrame(_anchors([r.words for r in known], least),
+                                    "gram string, template int, at int, step int, need int, weight double")
+    sought = spark.createDataFrame([(r.template, r.licence, len(r.words), r.words) for r in known],
+                                   "template int, licence string, length int, words array<string>")
+    sought = sought.select("template", "licence", "length", F.array_distinct(_bigrams(F.col("words"))).alias("sought"))
+
+    texts = docs.filter("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("version"), "text")
+    grams = texts.select("doc_id", "version", F.posexplode(_bigrams(_words(F.col("text")))).alias("place", "gram"))
+    start = (F.round((F.col("place") - F.col("at")) / F.col("step")) * F.col("step")).cast("int")
+    starts = grams.join(F.broadcast(anchors), "gram").groupBy("doc_id", "version", "template", "need", "weight", start.alias("start")).agg(F.count("*").alias("n"))
+    lined_up = starts.groupBy("doc_id", "version", "template", "need").agg(
+        F.sum("n").alias("n"), F.array_sort(F.collect_list(F.when(F.col("n") >= F.col("weight"), F.col("start")))).alias("starts"))
+    lined_up = stored(lined_up.filter("n >= need AND size(starts) > 0").select("doc_id", "version", "template", "starts"), "licence-places")
+
+    # Words put in or left out move the end of a passage against its start, so both are taken from any place that lines up.
     low, high = least / (2 - least), (2 - least) / least
+    spans = lined_up.join(F.broadcast(sought.select("template", "length")), "template")
+    spans = spans.select("doc_id", "version", "template", "length", "starts", F.explode("starts").alias("first"))
+    ends = F.transform("starts", lambda start: start + F.col("length"))
+    spans = spans.select("doc_id", "version", "template", "length", "first", F.explode(ends).alias("end"))
+    spans = spans.filter((F.col("end") - F.col("first")).between(low * F.col("length") - 1, high * F.col("length") + 1))
+    spans = spans.groupBy("doc_id", "version").agg(F.collect_set(F.struct("template", F.greatest("first", F.lit(0)).alias("first"), "end")).alias("spans"))
+    spans = stored(spans, "licence-spans")
+    read = texts.join(spans, ["doc_id", "version"]).select("doc_id", "version", _words(F.col("text")).alias("words"), "spans")
+    read = read.select("doc_id", "version", "words", F.explode("spans").alias("span")).select("doc_id", "version", "words", "span.*")
+    read = read.withColumn("end", F.least("end", F.size("words"))).filter("end > first + 1")
+    own = F.array_distinct(_bigrams(F.slice("words", F.col("first") + 1, F.col("end") - F.col("first"))))
+    read = read.select("doc_id", "version", "template", "first", "end", own.alias("own")).join(F.broadcast(sought), "template")
+    dice = 2 * F.size(F.array_intersect("own", "sought")) / (F.size("own") + F.size("sought"))
+    read = read.select("doc_id", "version", "licence", "first", "end", dice.alias("dice")).filter(F.col("dice") >= least)
 
-    text = F.col("text")
-    passages = F.array_distinct(F.concat(F.split(text, r"\n"), F.split(text, r"\n\s*\n")))
-    rows = docs.filter("text IS NOT NULL").select("doc_id", F.explode(passages).alias("passage"))
-    n = F.size("words") - 1
-    sizes = {len(t.grams) for t in known}
-    fits = [k for k in range(int(high * max(sizes)) + 1) if any(low * s <= k <= high * s for s in sizes)]
-    rows = rows.select("doc_id", _words(F.col("passage")).alias("words")).filter(n.isin(fits))
-    rows = rows.select("doc_id", n.alias("n"), _bigrams(F.col("words")).alias("grams"))
-    near = F.filter(literal, lambda t: F.col("n").between(low * t["n"], high * t["n"]))
-    # Binding the bigrams to a lambda variable computes them once, not once per template.
-    scored = F.transform(F.array("grams"), lambda grams: F.array_min(F.transform(near, lambda t: F.struct(
-        (-2 * F.size(F.array_intersect(grams, t["grams"])) / (F.col("n") + t["n"])).alias("loss"), t["licence"].alias("licence")))))
-    best = rows.select("doc_id", F.explode(scored).alias("best")).filter(F.col("best.loss") <= -least)
-    found = best.groupBy("doc_id", "best.licence").agg(F.min("best.loss").alias("loss"))
-    found = found.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("licence", (-F.col("loss")).alias("dice")))).alias("licences"))
+    # Spans of about the same length and middle are one passage; two scales, so that no pair is parted by rounding.
+    for k, shift in enumerate((0.0, 0.5)):
+        scale = F.floor(F.log2(F.col("end") - F.col("first")) + shift)
+        middle = F.floor(10 * (F.col("first") + F.col("end")) / F.pow(F.lit(2.0), scale))
+        same = Window.partitionBy("doc_id", "version", scale).orderBy(middle).rangeBetween(-7, 7)
+        read = read.withColumn(f"best{k}", F.min(F.struct(-F.col("dice"), "licence")).over(same)["licence"])
+    found = read.filter("licence = best0 AND licence = best1").groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"))
+    found = found.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("licence", "dice"))).alias("licences"))
     none = F.array().cast("array<struct<licence:string,dice:double>>")
     return docs.select("doc_id").join(found, "doc_id", "left").select("doc_id", F.coalesce("licences", none).alias("licences"))

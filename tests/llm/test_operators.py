@@ -162,6 +162,18 @@ def test_licences_in_lines_and_paragraphs(spark):
     assert found == {1: ["MIT"], 2: ["MIT"], 3: [], 4: [], 5: ["CC-BY-NC-4.0", "GPL-2.0"], 6: []}
 
 
+def test_licences_beside_other_words(spark):
+    grant = licences.TEMPLATES["MIT"][1]
+    comment = "/*\n * " + grant.replace(" including ", "\n *\n * including ") + "\n *\n */\nint main() {}"
+    edited = grant.replace("any person obtaining", "any person or company that is obtaining")
+    texts = [(1, "This project is released under the MIT License."), (2, "one two three " * 50 + grant + " four five six" * 50), (3, comment),
+             (4, "Words before. This work is licensed under the GNU Lesser General Public License, version 3. Licensed under CC BY 4.0. Words after."),
+             (5, "the license of this work is under the general public"), (6, "some words " + edited + " more words"),
+             (7, "Released under the MIT License. " * 3000)]
+    found = {r.doc_id: [x.licence for x in r.licences] for r in licences.scan_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == {1: ["MIT"], 2: ["MIT"], 3: ["MIT"], 4: ["CC-BY-4.0", "LGPL-3.0"], 5: [], 6: ["MIT"], 7: ["MIT"]}
+
+
 def test_text_statistics(docs, rows):
     odd = {r.doc_id: r for r in outliers.statistics(docs).collect()}
     for i, text, *_ in rows:
