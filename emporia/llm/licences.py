@@ -10,13 +10,15 @@ those bigrams, so none is missed for lack of one. All of it is DataFrame code.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.llm.tables import stored
 
-#: Notices and grants by which common licences are recognised.
+#: Notices, grants and full texts by which common licences are recognised. The full texts of AGPL and of Creative Commons
+#: licences other than BY-SA are not among them.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
@@ -49,8 +51,45 @@ TEMPLATES = {
     "CC-BY-4.0": ["Licensed under CC BY 4.0."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain.", "under the Unlicense"],
+    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1."],
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0."],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0."],
 }
+#: Names by which a sentence grants a licence, whatever its verb.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0 License"],
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "BSD": ["BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "2-Clause BSD License", "3-Clause BSD License"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"],
+}
+GNU = {"GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.1": ("Lesser General", "2.1"),
+       "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3")}
+CREATIVE_COMMONS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+for _licence, _names in NAMES.items():
+    TEMPLATES[_licence] += [f"under the {terms}{name}" for name in _names for terms in ("", "terms of the ")]
+for _licence, (_kind, _version) in GNU.items():
+    _name = f"GNU {_kind} Public License"
+    _start = f"is free software: you can redistribute it and/or modify it under the terms of the {_name}"
+    TEMPLATES[_licence] += [
+        f"under the {_name}, version {_version}", f"under the terms of the {_name}, version {_version}", f"under the {_name} v{_version}",
+        f"{_start} as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version.",
+        f"{_start} version {_version} as published by the Free Software Foundation.",
+        f"{_start} as published by the Free Software Foundation; version {_version} of the License.",
+    ]
+for _licence in [name for name in TEMPLATES if name.startswith("CC-")]:
+    _parts = _licence.split("-")[1:-1]
+    _name = "-".join(CREATIVE_COMMONS[part] for part in _parts)
+    TEMPLATES[_licence] += [f"under a Creative Commons {_name} 4.0 International License", f"under the Creative Commons {_name} 4.0 International License",
+                            f"creativecommons.org/licenses/{'-'.join(_parts).lower()}/4.0"]
+for _licence in TEMPLATES:
+    TEMPLATES[_licence] += [f"SPDX-License-Identifier: {name}" for name in (("BSD-2-Clause", "BSD-3-Clause") if _licence == "BSD" else (_licence,))]
+#: Full texts, in a folder for each licence.
+for _path in sorted(Path(__file__).with_name("licence_texts").glob("*/*.txt")):
+    TEMPLATES[_path.parent.name].append(_path.read_text(encoding="utf-8"))
 
 
 def _words(text: Column) -> Column:
@@ -88,7 +127,8 @@ def scan_licences(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     Returns doc_id and licences, an array of (licence, dice) in order of
     licence, with the best coefficient of each. A passage counts for its most
     similar template only, the first by name on a tie, and only from
-    ``least`` up. The coefficient is twice the shared bigrams over the
+    ``least`` up. Licences that the text of another one mentions do not count.
+    The coefficient is twice the shared bigrams over the
     bigrams of both, each counted once. Null and empty texts, and texts
     without a licence, have an empty array; rows of the same doc_id share
     their findings. In templates of over 50 words, passages are placed to a
@@ -135,7 +175,11 @@ def scan_licences(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
         middle = F.floor(10 * (F.col("first") + F.col("end")) / F.pow(F.lit(2.0), scale))
         same = Window.partitionBy("doc_id", "version", scale).orderBy(middle).rangeBetween(-7, 7)
         read = read.withColumn(f"best{k}", F.min(F.struct(-F.col("dice"), "licence")).over(same)["licence"])
-    found = read.filter("licence = best0 AND licence = best1").groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"))
+    read = read.filter("licence = best0 AND licence = best1")
+    before = Window.partitionBy("doc_id", "version").orderBy("first", F.desc("end"), "licence").rowsBetween(Window.unboundedPreceding, -1)
+    read = read.withColumn("around", F.max(F.struct("end", "licence")).over(before))
+    read = read.filter("around IS NULL OR around.end < end OR around.licence = licence")
+    found = read.groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"))
     found = found.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("licence", "dice"))).alias("licences"))
     none = F.array().cast("array<struct<licence:string,dice:double>>")
     return docs.select("doc_id").join(found, "doc_id", "left").select("doc_id", F.coalesce("licences", none).alias("licences"))

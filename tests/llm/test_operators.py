@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -174,6 +175,21 @@ def test_licences_beside_other_words(spark):
     assert found == {1: ["MIT"], 2: ["MIT"], 3: ["MIT"], 4: ["CC-BY-4.0", "LGPL-3.0"], 5: [], 6: ["MIT"], 7: ["MIT"]}
 
 
+def test_usual_notices_and_full_texts(spark):
+    gnu = ("This file is part of Example. Example is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} Public License "
+           "as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\n#\n# Example is distributed")
+    texts = [("GPL-3.0", gnu.format("General", 3)), ("GPL-2.0", gnu.format("General", 2)), ("LGPL-2.1", gnu.format("Lesser General", 2.1)),
+             ("LGPL-3.0", gnu.format("Lesser General", 3)), ("AGPL-3.0", gnu.format("Affero General", 3)),
+             ("Apache-2.0", "Our tool is distributed under the terms of the Apache License 2.0, see below."), ("MIT", "// SPDX-License-Identifier: MIT\nint x;"),
+             ("CC-BY-NC-4.0", "This page is available under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+             ("CC-BY-NC-SA-4.0", "Text under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.")]
+    for path in sorted(Path(licences.__file__).with_name("licence_texts").glob("*/*.txt")):
+        texts.append((path.parent.name, "some words before " + " ".join(path.read_text().split()[20:]) + " and some after"))
+    table = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: [x.licence for x in r.licences] for r in licences.scan_licences(table).collect()}
+    assert found == {i: [licence] for i, (licence, _) in enumerate(texts)}
+
+
 def test_text_statistics(docs, rows):
     odd = {r.doc_id: r for r in outliers.statistics(docs).collect()}
     for i, text, *_ in rows:
