@@ -118,7 +118,40 @@ def _fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for size in rows["size"]:
             extra.append(0 < size <= left)
             left -= size * extra[-1]
-        yield pd.DataFrame({"row": rows["row"], "extra": extra})
+        yield rows.loc[extra, ["sources", "row", "size"]]
+
+
+def _fill_up(placed: DataFrame, rests: dict[tuple, int]) -> tuple[dict[tuple, list[tuple]], DataFrame | None]:
+    """Documents that fill each group's rest in seeded order, skipping those that do not fit any more.
+
+    Whole buckets are taken up to the one in which the rest ends, which is
+    filled by document. What it leaves open goes on to the buckets after it,
+    until it is used up or no document fits. Returns the runs of whole
+    buckets of each group, as (after, before, largest size), and the rows
+    taken one by one.
+    """
+    spark, runs, picked = placed.sparkSession, {g: [] for g in rests}, None
+    open_ = {g: (-1, rest) for g, rest in rests.items() if rest > 0}
+    while open_:
+        table = spark.createDataFrame([(list(g), *x) for g, x in open_.items()], "sources array<string>, after long, lacks long")
+        fitting = placed.select("sources", "bucket", "row", "draw", "size").join(F.broadcast(table), "sources")
+        fitting = fitting.filter("bucket > after AND size <= lacks")
+        sums = fitting.groupBy("sources", "bucket", "lacks").agg(F.sum("size").alias("words"))
+        total = F.expr("sum(words) OVER (PARTITION BY sources ORDER BY bucket)")
+        ends = sums.withColumn("total", total).filter("total > lacks").groupBy("sources").agg(
+            F.min(F.struct("bucket", (F.col("lacks") - F.col("total") + F.col("words")).alias("lacks"))).alias("end"))
+        ends = {tuple(r.sources): (r.end.bucket, r.end.lacks) for r in ends.collect()}
+        for g, (after, lacks) in open_.items():
+            runs[g].append((after, ends[g][0] if g in ends else None, lacks))
+        if not ends:
+            break
+        table = spark.createDataFrame([(list(g), *x) for g, x in ends.items()], "sources array<string>, bucket long, lacks long")
+        edge = fitting.drop("lacks", "after").join(F.broadcast(table), ["sources", "bucket"])
+        chosen = stored(edge.groupBy("sources", "bucket").applyInPandas(_fill, "sources array<string>, row string, size long"), "mix-edge")
+        used = {tuple(r.sources): r.words for r in chosen.groupBy("sources").agg(F.sum("size").alias("words")).collect()}
+        picked = chosen if picked is None else picked.union(chosen)
+        open_ = {g: (bucket, lacks - used.get(g, 0)) for g, (bucket, lacks) in ends.items() if lacks > used.get(g, 0)}
+    return runs, picked
 
 
 def mix_sources(docs: DataFrame, sources: Column, size: Column, weights: Sequence[float] = (5, 2, 1),
@@ -145,21 +178,23 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, weights: Sequenc
     wanted = quotas(available, weights, share * sum(w for w, _ in groups.values()) / max(1, sum(available.values())), repeats)
     flow = route({g: w for g, (w, _) in groups.items()}, wanted, repeats)
 
-    plan = []
+    plan, rests = [], {}
     for g, (words, n) in groups.items():
         total = sum(v for (a, _), v in flow.items() if a == g)
         whole, rest = divmod(total, words) if words else (0, 0)
-        plan.append((list(g), whole, rest, max(1, n // BUCKET_ROWS)))
+        rests[g] = rest
+        plan.append((list(g), whole, max(1, n // BUCKET_ROWS)))
     spark = docs.sparkSession
-    plan = spark.createDataFrame(plan, "sources array<string>, whole long, rest long, buckets long")
+    plan = spark.createDataFrame(plan, "sources array<string>, whole long, buckets long")
     placed = keyed.join(F.broadcast(plan), "sources").withColumn("bucket", F.expr("pmod(draw, buckets)"))
-    filled = placed.groupBy("sources", "bucket", "rest").agg(F.sum("size").alias("words"))
-    before = F.expr("sum(words) OVER (PARTITION BY sources ORDER BY bucket) - words")
-    filled = filled.select("sources", "bucket", (F.col("rest") - before).alias("lacks"), "words")
-    placed = placed.join(filled, ["sources", "bucket"])
-    edge = placed.filter("lacks > 0 AND lacks < words").select("sources", "bucket", "row", "draw", "size", "lacks")
-    chosen = edge.groupBy("sources", "bucket").applyInPandas(_fill, "row string, extra boolean")
-    copies = F.col("whole") + F.when(F.coalesce("extra", F.col("lacks") >= F.col("words")), 1).otherwise(0)
-    out = placed.join(chosen, "row", "left").select(
+    runs, picked = _fill_up(placed, rests)
+    runs = spark.createDataFrame([(list(g), own) for g, own in runs.items()],
+                                 "sources array<string>, runs array<struct<after:long,before:long,largest:long>>")
+    within = F.expr("exists(runs, r -> bucket > r.after AND (r.before IS NULL OR bucket < r.before) AND size <= r.largest)")
+    placed = placed.join(F.broadcast(runs), "sources").withColumn("extra", within)
+    if picked is not None:
+        placed = placed.join(picked.select("row", F.lit(True).alias("picked")), "row", "left").withColumn("extra", F.expr("extra OR picked IS NOT NULL"))
+    copies = F.col("whole") + F.col("extra").cast("long")
+    out = placed.select(
         "doc.*", F.struct("size", "sources", copies.alias("copies")).alias("mix"))
     return out, available, wanted

@@ -135,6 +135,15 @@ def test_mix_reaches_its_targets(spark, docs):
     assert sorted((r.doc_id, r.mix.copies) for r in again.collect()) == sorted((r.doc_id, r.mix.copies) for r in found)
 
 
+def test_mix_goes_on_after_a_document_that_does_not_fit(spark):
+    sized = spark.range(4001).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.expr("if(id = 4000, 1000000, 250)").cast("long").alias("size"))
+    for seed in range(3):
+        mixed, _, targets = mixing.mix_sources(sized, F.array("source"), F.col("size"), share=0.4999, seed=seed)
+        found = mixed.collect()
+        taken = sum(r.size * r.mix.copies for r in found)
+        assert len(found) == 4001 and targets["a"] - 250 < taken <= targets["a"] + 1
+
+
 def test_flow_prefers_fresh_text():
     groups = {("a",): 100, ("b",): 100, ("a", "b"): 100}
     flow = mixing.route(groups, {"a": 200, "b": 100}, 2)
