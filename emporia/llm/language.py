@@ -30,19 +30,21 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, size: int = DICTION
     """Raw dictionary content per language from ``labelled`` (doc_id, text, lang).
 
     About ``sample_docs`` documents a language are drawn by a hash of their
-    id, and each gives an equal piece of the dictionary of ``size`` bytes.
+    id, and each gives an equal piece of the dictionary of ``size`` bytes. The
+    piece starts anywhere in the text and goes on at its beginning after its end.
     Rows without text or language are left out.
     """
     labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
     totals = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1 << 30)) / F.lit(1 << 30)
-    piece = F.substring("text", 1, 4 * size // sample_docs)
     drawn = labelled.join(F.broadcast(totals), "lang").filter(draw * F.col("n") < sample_docs)
-    content: dict[str, bytes] = {}
-    for row in drawn.select("lang", piece.alias("text")).distinct().orderBy("lang", "text").collect():
-        distinct = b" ".join(dict.fromkeys(normalised(row.text).split()))
-        content[row.lang] = content.get(row.lang, b"") + distinct[: 2 * size // sample_docs] + b" "
-    return {lang: text[-size:] for lang, text in content.items()}
+    length = F.ceil(4 * size / F.least("n", F.lit(sample_docs))).cast("int")
+    start = (1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text"), F.lit(1)))).cast("int")
+    piece = F.concat_ws(" ", F.col("text").substr(start, length), F.col("text").substr(F.lit(1), F.least(length, start - 1)))
+    pieces: dict[str, list[bytes]] = {}
+    for row in drawn.select("lang", piece.alias("text")).distinct().orderBy("lang", F.xxhash64("text"), "text").collect():
+        pieces.setdefault(row.lang, []).append(b" ".join(dict.fromkeys(normalised(row.text).split())))
+    return {lang: b"".join(text[: size // len(own) - 1] + b" " for text in own) for lang, own in pieces.items()}
 
 
 def classify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.02, level: int = 3) -> DataFrame:

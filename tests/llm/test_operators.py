@@ -235,6 +235,21 @@ def test_languages_by_compression(spark):
     assert all(found[i].lang == "und" and not found[i].sure for i in (100, 101, 102))
 
 
+def test_language_samples_come_from_whole_texts(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    own = ["q" + letters[i // 26] + letters[i % 26] + "q" for i in range(390)]
+    opening = "the same opening words on every page " * 40
+    known = [(i, (word + " ") * 300, "one", "a") for i, word in enumerate(own)]
+    known += [(1000 + i, opening + ("слова " if i % 2 else "words ") * 3000, "two", "a") for i in range(100)]
+    filler = " ".join(a + b + c for a in letters[:10] for b in letters[:10] for c in letters[:3])
+    known += [(2000 + i, f"{word} {filler} " * 3, "three", "a") for i, word in enumerate(own)]
+    learned = language.fit(spark.createDataFrame(known, DOCS))
+    assert all(len(text) <= language.DICTIONARY_BYTES for text in learned.values())
+    assert all(word.encode() in learned["one"] for word in own)
+    assert "слова".encode() in learned["two"]
+    assert len(learned["three"]) > 0.9 * language.DICTIONARY_BYTES
+
+
 def test_toxicity_knows_misspellings(spark):
     pick = random.Random(4)
     plain = ["".join(pick.choices("abcdefgh", k=6)) for _ in range(200)]
