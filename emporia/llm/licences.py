@@ -4,7 +4,7 @@ A document is read as one run of words, so line breaks, comment marks and
 words beside a notice do not matter. Wherever one of a template's rare bigrams
 occurs, the words that line up with the template are compared to it by the Dice
 coefficient. A passage that reaches the wanted coefficient must hold some of
-those bigrams, so none is missed for lack of one. All of it is DataFrame code.
+those bigrams. All of it is DataFrame code.
 """
 
 from __future__ import annotations
@@ -128,11 +128,12 @@ def scan_licences(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     licence, with the best coefficient of each. A passage counts for its most
     similar template only, the first by name on a tie, and only from
     ``least`` up. Licences that the text of another one mentions do not count.
-    The coefficient is twice the shared bigrams over the
-    bigrams of both, each counted once. Null and empty texts, and texts
-    without a licence, have an empty array; rows of the same doc_id share
-    their findings. In templates of over 50 words, passages are placed to a
-    fiftieth of the template's length.
+    The coefficient is twice the shared bigrams over the bigrams of both, each
+    counted once. Null and empty texts, and texts without a licence, have an
+    empty array; rows of the same doc_id share their findings. For long
+    templates, passages are placed to a fiftieth of the template's length, and
+    only by places where a twentieth of its rare bigrams line up, so a heavily
+    edited text can score lower or be missed.
     """
     spark = docs.sparkSession
     known = [(t, *x) for t, x in enumerate((name, text) for name, texts in sorted(templates.items()) for text in texts)]
