@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import decontamination, jaccard, language, licences, mixing, outliers, records, sharding, toxicity
+from emporia.llm import chat, decontamination, jaccard, language, licences, mixing, outliers, records, repair, sharding, toxicity
 from emporia.llm.tables import held_out, read, stored
 
 SHARD_BYTES = 8 << 20
@@ -77,6 +78,27 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return jaccard.near_duplicates(read(spark, root, "documents"))
 
 
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations for training and read turns and learned text back from the result, as counts and hashes."""
+    formatted = chat.format_conversations(turns)
+    read_back = formatted.select("conv_id", "formatted", chat.turns_of(F.col("formatted")).alias("turns"),
+                                 chat.learned_text(F.col("formatted"), F.col("loss")).alias("learned"))
+    listed = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read_back.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(listed, 256).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a hash of the repaired turns for each of ``conversations`` (conv_id), also those without turns."""
+    found = repair.repair_conversations(turns)
+    listed = F.array_join(F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    found = found.withColumn("repaired_sha256", F.sha2(listed, 256)).drop("repaired")
+    missing = {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()} | {c: 0 for c in found.columns if c not in ("conv_id", "audit", "repaired_sha256")}
+    return conversations.select("conv_id").distinct().join(found, "conv_id", "left").fillna(missing)
+
+
 def archived_pages(archives: DataFrame) -> DataFrame:
     """Convert ARC files (file: URI) to WARC and list the captured pages, by their ``X-Page-Id`` field, from the new files.
 
