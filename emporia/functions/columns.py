@@ -67,6 +67,8 @@ def as_of_ts(value: str) -> Column:
 
 def valid_json(name: str) -> Column:
     """True if the text is exactly one JSON value by the standard's own rules; false for NULL."""
+    # Only the first value is read, so text after it could pass by closing a wrapper early; it cannot close both kinds.
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     one = F.from_json(F.concat(F.lit("["), F.col(name), F.lit("]")), "array<string>", strict)
-    return F.coalesce(F.size(one) == 1, F.lit(False))
+    field = F.from_json(F.concat(F.lit('{"value":'), F.col(name), F.lit("}")), "map<string,string>", strict)
+    return F.coalesce((F.size(one) == 1) & field.isNotNull(), F.lit(False))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,14 +13,16 @@ def demand_by_city(shop: Shop) -> DataFrame:
     """Units in processing orders per product and warehouse city.
 
     An order belongs to the city that the address of its first shipment names
-    last, the longer name where two overlap. Warehouse cities are few, so they
-    form one pattern; orders to other places are left out.
+    last, the longer name where two end together. Warehouse cities are few, so
+    each address is searched for all of them; orders to other places are left out.
     """
     cities = [r.city for r in shop.warehouses.select(norm("city").alias("city")).distinct().collect() if r.city]
-    pattern = "|".join(re.escape(c) for c in sorted(cities, key=lambda c: (-len(c), c))) or "(?!)"
+    names = F.array(*(F.lit(c) for c in cities)).cast("array<string>")
     first = shop.delivery.groupBy("order_id").agg(F.min_by("shipping_address", "id").alias("address"))
-    named = F.regexp_extract_all(F.lower("address"), F.lit(pattern), F.lit(0))
-    placed = first.select("order_id", F.try_element_at(named, F.lit(-1)).alias("city")).filter("city IS NOT NULL")
+    from_end = F.transform(names, lambda c: F.struct(
+        F.position(F.reverse(c), F.reverse(F.lower("address"))).alias("at"), (-F.length(c)).alias("shorter"), c.alias("city")))
+    last = F.array_min(F.filter(from_end, lambda named: named["at"] > 0))
+    placed = first.select("order_id", last["city"].alias("city")).filter("city IS NOT NULL")
     processing = shop.shop_orders.filter(norm("status") == "processing").select(F.col("id").alias("order_id"))
     lines = shop.order_detail.filter("quantity > 0").select("order_id", "product_id", "quantity")
     return (lines.join(placed.join(processing, "order_id", "left_semi"), "order_id")

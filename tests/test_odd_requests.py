@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from emporia.functions import text
 from emporia.functions.columns import valid_json
-from emporia.operators import accounts, orders, pricing
+from emporia.operators import accounts, orders, pricing, rebalance
 from emporia.sources.tables import SCHEMAS, Shop
+from emporia.streaming import ingest
 from emporia.streaming.orders import OrderStream
 
 
@@ -30,11 +32,19 @@ def order(shop, quantity=1, **changes):
 
 def test_huge_and_quoted_orders_get_verdicts(spark, tiny_root):
     shop = Shop(spark, tiny_root)
-    payloads = [order(shop, 2_000_000_000), order(shop, products="[]"), order(shop)]
-    out = orders.order_intake(shop.replace(app_events=requests(spark, "place_order", payloads)))
-    found = {r.event_id - 9_000_001: r.reason for r in out["result"].collect()}
-    assert set(found) == {0, 1, 2} and found[1] == "bad_payload"
-    assert out["new_lines"].count() == sum(r is None for r in found.values())
+    dear = shop.products.withColumn("price", F.lit("99999999.99").cast("decimal(10,2)"))
+    coupon = shop.discount.agg(F.min("id")).first()[0]
+    free = shop.discount.withColumns({"min_value_apply": F.lit(0).cast("decimal(10,2)"), "usagelimit": F.lit(1_000_000)})
+    payloads = [order(shop, 2_000_000_000), order(shop, products="[]"), order(shop), order(shop, products=[], discount_order_id=coupon)]
+    out = orders.order_intake(shop.replace(app_events=requests(spark, "place_order", payloads), products=dear, discount=free))
+    found = {r.event_id - 9_000_001: r for r in out["result"].collect()}
+    assert [found[k].reason for k in range(4)] == [None, "bad_payload", None, None]
+    assert found[0].total_amount == 2_000_000_000 * Decimal("99999999.99") and found[3].total_amount == 0
+    stored = {r.id: r.total_amount for r in out["new_orders"].collect()}
+    assert stored == {found[0].order_id: None, found[2].order_id: found[2].total_amount, found[3].order_id: 0}
+    lines = out["new_lines"].collect()
+    assert len(lines) == 2 and sum(r.subtotal is None for r in lines) == 1
+    assert out["discount"].count() == free.count() and out["product_storage"].count() == shop.product_storage.count()
 
 
 def test_unreadable_profile_dates_do_not_stop_sign_ups(spark, tiny_root):
@@ -57,7 +67,7 @@ def test_flushes_do_not_hide_later_batches(spark, tiny_root, tmp_path):
 
 
 def test_json_is_judged_strictly(spark):
-    values = {'{"a": 1}': True, "{}": True, "{'a': 1}": False, '{"a": 1} trailing': False, '{"a": NaN}': False, '{"a": 1': False, "": False}
+    values = {'{"a": 1}': True, "{}": True, "{'a': 1}": False, '{"a":1}] x': False, '{"a":1}} x': False, '{"a":1}, {"b":2}': False, '{"a": 1} trailing': False, '{"a": NaN}': False, '{"a": 1': False, "": False}
     df = spark.createDataFrame([(v,) for v in values], "detail string").withColumn("ok", valid_json("detail"))
     assert {r.detail: r.ok for r in df.collect()} == values
 
@@ -67,6 +77,24 @@ def test_accents_fold_in_every_script(spark):
     assert df.first().t == ["ελλαδα", "иогурт", "dien", "cafe"]
 
 
+def test_the_city_named_last_gets_the_demand(spark, tiny_root):
+    shop = Shop(spark, tiny_root)
+    cities = ["Ha Noi", "Noi Bai", "Noi", " ", "Hue"]
+    warehouses = spark.createDataFrame([(i, c) for i, c in enumerate(cities)], "id long, city string")
+    addresses = {"5 Ha Noi Bai": "noi bai", "1 Hue, HA NOI": "ha noi", "Ha Noi, Hue 3": "hue", "Elsewhere": None, None: None}
+    delivery = spark.createDataFrame([(i, i, a) for i, a in enumerate(addresses)], "id long, order_id long, shipping_address string")
+    placed = spark.createDataFrame([(i, "Processing ") for i in range(len(addresses))], "id long, status string")
+    lines = spark.createDataFrame([(i, i, 1) for i in range(len(addresses))], "order_id long, product_id long, quantity int")
+    found = rebalance.demand_by_city(shop.replace(warehouses=warehouses, delivery=delivery, shop_orders=placed, order_detail=lines))
+    assert {r.product_id: r.city for r in found.collect()} == {i: c for i, c in enumerate(addresses.values()) if c}
+
+
+def test_an_empty_log_can_be_ingested(spark, tmp_path):
+    spark.createDataFrame([], SCHEMAS["app_events"]).write.parquet(str(tmp_path / "in" / "app_events.parquet"))
+    log = ingest.stream_event_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert log.count() == 0 and "late" in log.columns
+
+
 def test_an_order_without_lines_costs_nothing(spark, tiny_root):
     shop = Shop(spark, tiny_root)
     totals = pricing.order_totals(shop.replace(discount=shop.discount.withColumn("min_value_apply", F.lit(0).cast("decimal(10,2)")),
