@@ -1,10 +1,9 @@
 """Product search: postings, natural-language and boolean queries, term statistics.
 
-The index is a postings table ``(term, product_id, tf, df)``. A query is a
-set of ``(event_id, term, mode)`` rows joined to the postings on ``term``;
-scores are summed per (query, product) and the ten best per query are kept
-with a ``row_number`` window partitioned by query. Weights follow the
-natural-language formula ``tf * log10(N / df)^2``.
+The index is a postings table ``(term, product_id, tf, df)``. Many searches
+ask for the same words, so the terms of each distinct search are joined to
+the postings once, scores are summed per product, and its ten best products go
+to every search of these words. Weights follow the natural-language formula ``tf * log10(N / df)^2``.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from pyspark.sql import functions as F
 
 from emporia.functions.columns import conform, norm
 from emporia.functions.text import tokens
+from emporia.operators.spelling import similar_terms
+from emporia.session import checkpointed
 from emporia.sources.tables import Shop
 
 TOP_K = 10
@@ -39,50 +40,77 @@ def weighted(index: DataFrame, shop: Shop) -> DataFrame:
     return index.withColumn("weight", F.col("tf") * F.pow(F.log10(F.lit(float(n)) / F.col("df")), 2))
 
 
-def top_k(scores: DataFrame, k: int = TOP_K) -> DataFrame:
-    w = Window.partitionBy("event_id").orderBy(F.col("score").desc(), F.col("product_id").asc())
+def top_k(searches: DataFrame, scores: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The best products of ``searches`` (event_id, asked), from ``scores`` (asked, product_id, score)."""
+    w = Window.partitionBy("asked").orderBy(F.col("score").desc(), F.col("product_id").asc())
     ranked = scores.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return conform(ranked, "event_id bigint, rank int, product_id bigint, score double")
+    best = ranked.groupBy("asked").agg(F.collect_list(F.struct("rank", "product_id", "score")).alias("best"))
+    found = searches.join(best, "asked").select("event_id", F.explode("best").alias("b")).select("event_id", "b.*")
+    return conform(found, "event_id bigint, rank int, product_id bigint, score double")
+
+
+def natural_searches(shop: Shop) -> DataFrame:
+    """``(event_id, asked)``: natural-language searches with their distinct terms in order."""
+    ev = search_events(shop).filter(F.col("p.mode").isNull() | (norm("p.mode") == "natural"))
+    return ev.select("event_id", F.array_sort(F.array_distinct(tokens(F.col("p.q")))).alias("asked")).filter(F.size("asked") > 0)
+
+
+def score_natural(searches: DataFrame, weights: DataFrame) -> DataFrame:
+    """Answer ``searches`` with the summed ``weights`` (term, product_id, weight) of their terms."""
+    terms = searches.select("asked").distinct().select("asked", F.explode("asked").alias("term"))
+    return top_k(searches, terms.join(weights, "term").groupBy("asked", "product_id").agg(F.sum("weight").alias("score")))
 
 
 def search_natural(shop: Shop, index: DataFrame | None = None) -> DataFrame:
     index = build_index(shop) if index is None else index
-    ev = search_events(shop).filter(F.col("p.mode").isNull() | (norm("p.mode") == "natural"))
-    terms = ev.select("event_id", F.explode(F.array_distinct(tokens(F.col("p.q")))).alias("term"))
-    scores = terms.join(weighted(index, shop), "term").groupBy("event_id", "product_id").agg(
-        F.sum("weight").alias("score"))
-    return top_k(scores)
+    return score_natural(natural_searches(shop), weighted(index, shop))
+
+
+def search_typo_tolerant(shop: Shop, index: DataFrame | None = None) -> DataFrame:
+    """Natural-language search in which a term also finds terms that differ by a typing error or two.
+
+    Per product, a term counts with the best weight among the terms it finds
+    there, divided by one more than their distance.
+    """
+    index = weighted(build_index(shop) if index is None else index, shop)
+    searches = checkpointed(natural_searches(shop))
+    asked = searches.select(F.explode("asked").alias("query")).distinct()
+    near = similar_terms(asked, index.select("term").distinct())
+    weights = near.join(index, "term").groupBy(F.col("query").alias("term"), "product_id").agg(
+        F.max(F.col("weight") / (1 + F.col("distance"))).alias("weight"))
+    return score_natural(searches, weights)
 
 
-def boolean_terms(shop: Shop) -> DataFrame:
-    """``(event_id, term, mode)`` of boolean searches; mode is must, must_not or should."""
+def boolean_searches(shop: Shop) -> DataFrame:
+    """``(event_id, asked)``: boolean searches with their distinct ``(mode, term)``; mode is must, must_not or should."""
     ev = search_events(shop).filter(norm("p.mode") == "boolean")
-    words = ev.select("event_id", F.explode(F.split(F.trim(F.col("p.q")), r"\s+")).alias("word"))
-    mode = (F.when(F.col("word").startswith("+"), "must").when(F.col("word").startswith("-"), "must_not")
-            .otherwise("should"))
-    return words.select("event_id", mode.alias("mode"), F.explode(tokens(F.col("word"))).alias("term")).distinct()
+    mode = lambda word: F.when(word.startswith("+"), "must").when(word.startswith("-"), "must_not").otherwise("should")
+    terms = F.flatten(F.transform(F.split(F.trim(F.col("p.q")), r"\s+"), lambda word: F.transform(
+        tokens(word), lambda term: F.struct(mode(word).alias("mode"), term.alias("term")))))
+    return ev.select("event_id", F.array_sort(F.array_distinct(terms)).alias("asked")).filter(F.size("asked") > 0)
 
 
 def search_boolean(shop: Shop, index: DataFrame | None = None) -> DataFrame:
     """Products holding every required term and no excluded term (and, with no
     required term, at least one optional one), ten best per search."""
     index = weighted(build_index(shop) if index is None else index, shop)
-    terms = boolean_terms(shop)
-    required = terms.filter(F.col("mode") == "must").groupBy("event_id").agg(
+    searches = boolean_searches(shop)
+    terms = searches.select("asked").distinct().select("asked", F.explode("asked").alias("a")).select("asked", "a.*")
+    required = terms.filter(F.col("mode") == "must").groupBy("asked").agg(
         F.countDistinct("term").alias("n_required"))
     positive = terms.filter(F.col("mode") != "must_not")
     hits = positive.join(index.select("term", "product_id", "weight"), "term")
-    scored_terms = hits.select("event_id", "product_id", "term", "weight", "mode")
-    per = scored_terms.groupBy("event_id", "product_id").agg(
+    scored_terms = hits.select("asked", "product_id", "term", "weight", "mode")
+    per = scored_terms.groupBy("asked", "product_id").agg(
         F.countDistinct(F.when(F.col("mode") == "must", F.col("term"))).alias("n_held"),
         F.collect_set(F.struct("term", "weight")).alias("_tw"))
     per = per.withColumn("score", F.aggregate("_tw", F.lit(0.0), lambda acc, x: acc + x["weight"]))
-    per = per.join(required, "event_id", "left").withColumn("n_required", F.coalesce("n_required", F.lit(0)))
+    per = per.join(required, "asked", "left").withColumn("n_required", F.coalesce("n_required", F.lit(0)))
     per = per.filter(F.col("n_held") == F.col("n_required"))
     excluded = terms.filter(F.col("mode") == "must_not").join(index.select("term", "product_id"), "term").select(
-        "event_id", "product_id").distinct()
-    per = per.join(excluded, ["event_id", "product_id"], "left_anti")
-    return top_k(per)
+        "asked", "product_id").distinct()
+    per = per.join(excluded, ["asked", "product_id"], "left_anti")
+    return top_k(searches, per)
 
 
 def search_term_counts(shop: Shop) -> DataFrame:

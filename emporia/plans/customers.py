@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.operators import customers
+from emporia.operators import activity, customers
+from emporia.plans.publishing import publish_and_read
+from emporia.session import checkpointed, new_run_dir
 from emporia.sources.tables import Shop
 
 
@@ -14,3 +16,16 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
     return customers.linked_accounts(Shop(spark, root))
+
+
+def purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Shopping attempts; their number per day and stage is published with them."""
+    attempts = activity.purchase_funnel(Shop(spark, root)).transform(checkpointed)
+    return publish_and_read(spark, "purchase_funnel", attempts, source=root, per_day=activity.attempts_per_day(attempts))
+
+
+def rolling_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Store the summaries of all days, then count active users from them alone."""
+    folder = f"{new_run_dir(spark, 'active_users')}/days"
+    activity.summarise_days(Shop(spark, root), folder)
+    return activity.rolling_active_users(Shop(spark, root), folder)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.operators import forecast, inventory, rebalance
+from emporia.operators import forecast, inventory, rebalance, shipping
 from emporia.plans.publishing import publish_and_read
 from emporia.sources.tables import Shop
 
@@ -41,3 +41,9 @@ def allocate_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.demand_forecast(Shop(spark, root))
+
+
+def ship_open_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments of open orders, published with the stock left and what orders still lack."""
+    out = shipping.ship_open_orders(Shop(spark, root))
+    return publish_and_read(spark, "ship_open_orders", out.pop("result"), source=root, **out)

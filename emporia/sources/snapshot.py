@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def changed_at(spark: SparkSession, path: str) -> int:
+    """When the file, or the newest file of the folder, was last changed (milliseconds since 1970)."""
+    fs, jpath = _fs(spark, path)
+    return max([fs.getFileStatus(jpath).getModificationTime(), *(s.getModificationTime() for s in fs.listStatus(jpath))])
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, jpath = _fs(spark, path)
     out = fs.create(jpath, True)
