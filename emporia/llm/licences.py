@@ -139,45 +139,51 @@ def scan_licences(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     known = [(t, *x) for t, x in enumerate((name, text) for name, texts in sorted(templates.items()) for text in texts)]
     known = spark.createDataFrame(known, "template int, licence string, text string").select("template", "licence", _words(F.col("text")).alias("words"))
     known = sorted(known.collect())
-    anchors = spark.createDataFrame(_anchors([r.words for r in known], least),
-                                    "gram string, template int, at int, step int, need int, weight double")
-    sought = spark.createDataFrame([(r.template, r.licence, len(r.words), r.words) for r in known],
-                                   "template int, licence string, length int, words array<string>")
-    sought = sought.select("template", "licence", "length", F.array_distinct(_bigrams(F.col("words"))).alias("sought"))
-
-    texts = docs.filter("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("version"), "text")
-    grams = texts.select("doc_id", "version", F.posexplode(_bigrams(_words(F.col("text")))).alias("place", "gram"))
+    anchors = _anchors([r.words for r in known], least)
+    rare = sorted({gram for gram, *_ in anchors})
+    anchors = spark.createDataFrame(anchors, "gram string, template int, at int, step int, need int, weight double")
+    sought = spark.createDataFrame([(r.template, r.licence, len(r.words), max(1, len(r.words) // 50), r.words) for r in known],
+                                   "template int, licence string, length int, step int, words array<string>")
+    sought = sought.select("template", "licence", "length", "step", F.array_distinct(_bigrams(F.col("words"))).alias("sought"))
+
+    # Few texts hold any rare bigram. Only they are read again; the others are never moved.
+    def hit(gram: Column, place: Column) -> Column:
+        return F.when(gram.isin(rare), F.struct(place.alias("place"), gram.alias("gram")))
+
+    texts = docs.filter("text IS NOT NULL").select("doc_id", F.monotonically_increasing_id().alias("row"), _words(F.col("text")).alias("words"))
+    texts = texts.withColumn("hits", F.array_compact(F.transform(_bigrams(F.col("words")), hit))).filter(F.size("hits") > 0)
+    texts = stored(texts, "licence-candidates")
+    grams = texts.select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
     start = (F.round((F.col("place") - F.col("at")) / F.col("step")) * F.col("step")).cast("int")
-    starts = grams.join(F.broadcast(anchors), "gram").groupBy("doc_id", "version", "template", "need", "weight", start.alias("start")).agg(F.count("*").alias("n"))
-    lined_up = starts.groupBy("doc_id", "version", "template", "need").agg(
-        F.sum("n").alias("n"), F.array_sort(F.collect_list(F.when(F.col("n") >= F.col("weight"), F.col("start")))).alias("starts"))
-    lined_up = stored(lined_up.filter("n >= need AND size(starts) > 0").select("doc_id", "version", "template", "starts"), "licence-places")
+    starts = grams.join(F.broadcast(anchors), "gram").groupBy("row", "template", "need", "weight", start.alias("start")).agg(F.count("*").alias("n"))
+    enough = starts.groupBy("row", "template", "need").agg(F.sum("n").alias("n")).filter("n >= need").select("row", "template")
+    starts = stored(starts.filter("n >= weight").join(enough, ["row", "template"], "left_semi").select("row", "template", "start"), "licence-places")
 
     # Words put in or left out move the end of a passage against its start, so both are taken from any place that lines up.
     low, high = least / (2 - least), (2 - least) / least
-    spans = lined_up.join(F.broadcast(sought.select("template", "length")), "template")
-    spans = spans.select("doc_id", "version", "template", "length", "starts", F.explode("starts").alias("first"))
-    ends = F.transform("starts", lambda start: start + F.col("length"))
-    spans = spans.select("doc_id", "version", "template", "length", "first", F.explode(ends).alias("end"))
-    spans = spans.filter((F.col("end") - F.col("first")).between(low * F.col("length") - 1, high * F.col("length") + 1))
-    spans = spans.groupBy("doc_id", "version").agg(F.collect_set(F.struct("template", F.greatest("first", F.lit(0)).alias("first"), "end")).alias("spans"))
-    spans = stored(spans, "licence-spans")
-    read = texts.join(spans, ["doc_id", "version"]).select("doc_id", "version", _words(F.col("text")).alias("words"), "spans")
-    read = read.select("doc_id", "version", "words", F.explode("spans").alias("span")).select("doc_id", "version", "words", "span.*")
-    read = read.withColumn("end", F.least("end", F.size("words"))).filter("end > first + 1")
-    own = F.array_distinct(_bigrams(F.slice("words", F.col("first") + 1, F.col("end") - F.col("first"))))
-    read = read.select("doc_id", "version", "template", "first", "end", own.alias("own")).join(F.broadcast(sought), "template")
+    spans = starts.join(F.broadcast(sought.select("template", "length", "step")), "template")
+    furthest = F.ceil((max(high - 1, 1 - low) * F.col("length") + 1) / F.col("step")).cast("int")
+    moved = F.explode(F.transform(F.sequence(-furthest, furthest), lambda k: k * F.col("step"))).alias("moved")
+    spans = spans.select("row", "template", "length", F.col("start").alias("first"), moved)
+    spans = spans.filter((F.col("moved") + F.col("length")).between(low * F.col("length") - 1, high * F.col("length") + 1))
+    spans = spans.withColumn("start", F.col("first") + F.col("moved")).join(starts, ["row", "template", "start"])
+    spans = spans.select("row", "template", F.greatest("first", F.lit(0)).alias("first"), (F.col("start") + F.col("length")).alias("end")).distinct()
+    # Each passage is cut out as the rows are joined, so a long text is not copied for every passage in it.
+    end = F.least("end", F.size("words"))
+    read = texts.select("row", "doc_id", "words").join(spans, "row").filter(end > F.col("first") + 1).select(
+        "row", "doc_id", "template", "first", end.alias("end"), F.slice("words", F.col("first") + 1, end - F.col("first")).alias("passage"))
+    read = read.withColumn("own", F.array_distinct(_bigrams(F.col("passage")))).drop("passage").join(F.broadcast(sought), "template")
     dice = 2 * F.size(F.array_intersect("own", "sought")) / (F.size("own") + F.size("sought"))
-    read = read.select("doc_id", "version", "licence", "first", "end", dice.alias("dice")).filter(F.col("dice") >= least)
+    read = read.select("row", "doc_id", "licence", "first", "end", dice.alias("dice")).filter(F.col("dice") >= least)
 
     # Spans of about the same length and middle are one passage; two scales, so that no pair is parted by rounding.
     for k, shift in enumerate((0.0, 0.5)):
         scale = F.floor(F.log2(F.col("end") - F.col("first")) + shift)
         middle = F.floor(10 * (F.col("first") + F.col("end")) / F.pow(F.lit(2.0), scale))
-        same = Window.partitionBy("doc_id", "version", scale).orderBy(middle).rangeBetween(-7, 7)
+        same = Window.partitionBy("row", scale).orderBy(middle).rangeBetween(-7, 7)
         read = read.withColumn(f"best{k}", F.min(F.struct(-F.col("dice"), "licence")).over(same)["licence"])
     read = read.filter("licence = best0 AND licence = best1")
-    before = Window.partitionBy("doc_id", "version").orderBy("first", F.desc("end"), "licence").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("row").orderBy("first", F.desc("end"), "licence").rowsBetween(Window.unboundedPreceding, -1)
     read = read.withColumn("around", F.max(F.struct("end", "licence")).over(before))
     read = read.filter("around IS NULL OR around.end < end OR around.licence = licence")
     found = read.groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"))
