@@ -57,8 +57,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def learn_toxicity(spark: SparkSession, root: str) -> toxicity.Model:
     """Train on the labelled documents that are not held out."""
-    texts, labels = read(spark, root, "documents").select("doc_id", "text"), read(spark, root, "labels").select("doc_id", "toxic")
-    return toxicity.fit(toxicity.sample(texts.join(labels, "doc_id").filter(~held_out(F.col("doc_id")))))
+    labels = read(spark, root, "labels").filter(~held_out(F.col("doc_id")))
+    return toxicity.fit(toxicity.sample(read(spark, root, "documents"), labels))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

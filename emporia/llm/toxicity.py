@@ -59,14 +59,27 @@ class Model:
     offset: float
 
 
-def sample(labelled: DataFrame, docs: int = SAMPLE_DOCS) -> list[tuple[bytes, int]]:
-    """About ``docs`` whole texts (text, toxic), a quarter of them toxic, drawn by a hash of doc_id."""
-    labelled = labelled.filter("toxic IS NOT NULL AND text IS NOT NULL")
-    totals = labelled.groupBy("toxic").agg(F.count("*").alias("n"))
+def sample(docs: DataFrame, labels: DataFrame, size: int = SAMPLE_DOCS) -> list[tuple[bytes, int]]:
+    """The distinct words and the label of about ``size`` documents, a quarter of them toxic.
+
+    They are drawn from ``labels`` (doc_id, toxic) by a hash of doc_id; only
+    then are their texts fetched from ``docs`` (doc_id, text). A document
+    labelled more than once counts as toxic if one label says so, and rows of
+    one doc_id all get its label. Null labels and texts are left out.
+    """
+    labels = labels.filter("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    totals = labels.groupBy("toxic").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1 << 30)) / F.lit(1 << 30)
-    drawn = labelled.join(F.broadcast(totals), "toxic").filter(draw * F.col("n") < F.when(F.col("toxic") == 1, docs // 4).otherwise(docs - docs // 4))
-    rows = drawn.select("doc_id", F.col("text").cast("binary").alias("text"), "toxic").orderBy("doc_id", "text")
-    return [(bytes(r.text), int(r.toxic)) for r in rows.collect()]
+    drawn = labels.join(F.broadcast(totals), "toxic").filter(draw * F.col("n") < F.when(F.col("toxic") == 1, size // 4).otherwise(size - size // 4))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = pa.array([b" ".join(dict.fromkeys(words(text))) for text in as_bytes(batch.column("text"))], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), own, batch.column("toxic")], ["doc_id", "words", "toxic"])
+
+    texts = docs.select("doc_id", "text").filter("text IS NOT NULL").join(F.broadcast(drawn.select("doc_id", F.col("toxic").cast("int"))), "doc_id")
+    rows = texts.select("doc_id", "text", "toxic").mapInArrow(run, "doc_id long, words binary, toxic int")
+    return [(own, toxic) for _, own, toxic in sorted((r.doc_id, bytes(r.words), r.toxic) for r in rows.collect())]
 
 
 def fit(examples: list[tuple[bytes, int]], steps: int = 24_000, rate: float = 0.5, seed: int = 5) -> Model:
