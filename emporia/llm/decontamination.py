@@ -11,6 +11,7 @@ intersected with them one by one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from emporia.llm.tables import as_bytes, stored
 
 SEGMENT_WORDS = 1_000_000
-MOST_ITEM_BYTES = 64 << 20
+#: Passages are looked for in blocks of about so much text, each in a pass of its own.
+ITEM_BLOCK_BYTES = 1 << 20
 #: Word characters are digits, letters and everything outside ASCII; A-Z are lower-cased.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 INDEX = "segment string, term binary, positions binary"
@@ -36,14 +38,14 @@ def build_index(docs: DataFrame, terms: set[bytes], gap: int = 1) -> DataFrame:
 
     Positions count through a segment's documents, with ``gap`` free ones
     between two documents. The rows without a term hold the segment's document ids, their
-    first positions and word counts, so documents without any term stay
+    first positions, word counts and text hashes, so documents without any term stay
     listed. Null and empty texts have no words.
     """
     number = {t: i for i, t in enumerate(sorted(terms))}
     names = sorted(terms)
     shared = docs.sparkSession.sparkContext.broadcast((number, names))
 
-    def close(ids: list[int], found: list[np.ndarray], counts: list[int]) -> pa.RecordBatch:
+    def close(ids: list[int], found: list[np.ndarray], counts: list[int], versions: list[int]) -> pa.RecordBatch:
         import uuid
 
         number_of, name_of = shared.value
@@ -53,7 +55,7 @@ def build_index(docs: DataFrame, terms: set[bytes], gap: int = 1) -> DataFrame:
         order = order[np.searchsorted(flat[order], 0):]
         cuts = np.flatnonzero(np.diff(flat[order])) + 1
         lists = np.split(order, cuts) if len(order) else []
-        rows = [(None, np.array([ids, starts, counts], "<i8").tobytes())]
+        rows = [(None, np.array([ids, starts, counts, versions], "<i8").tobytes())]
         rows += [(name_of[flat[p[0]]], p.tobytes()) for p in lists]
         segment = uuid.uuid4().hex
         return pa.RecordBatch.from_arrays(
@@ -62,21 +64,22 @@ def build_index(docs: DataFrame, terms: set[bytes], gap: int = 1) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         get = shared.value[0].get
-        ids, found, counts, total = [], [], [], 0
+        ids, found, counts, versions, total = [], [], [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), as_bytes(batch.column("text"))):
+            for doc_id, text, version in zip(batch.column("doc_id").to_pylist(), as_bytes(batch.column("text")), batch.column("version").to_pylist()):
                 own = words(text)
                 ids.append(doc_id)
+                versions.append(version)
                 counts.append(len(own))
                 found.append(np.fromiter((get(w, -1) for w in own), np.int32, len(own)))
                 total += len(own) + 1
                 if total >= SEGMENT_WORDS:
-                    yield close(ids, found, counts)
-                    ids, found, counts, total = [], [], [], 0
+                    yield close(ids, found, counts, versions)
+                    ids, found, counts, versions, total = [], [], [], [], 0
         if ids:
-            yield close(ids, found, counts)
+            yield close(ids, found, counts, versions)
 
-    return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, INDEX), "positional-index")
+    return stored(docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version")).mapInArrow(index, INDEX), "positional-index")
 
 
 def _starts(keys: np.ndarray, span: int, phrases: np.ndarray, slack: int) -> tuple[np.ndarray, ...]:
@@ -105,21 +108,9 @@ def _starts(keys: np.ndarray, span: int, phrases: np.ndarray, slack: int) -> tup
     return which, start, rare
 
 
-def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 0) -> DataFrame:
-    """Mark the words of ``docs`` that lie in passages of ``items`` (item_id, text).
-
-    A passage is ``window`` consecutive words of an item, or the whole of a
-    shorter item. With ``slack`` 0 it must occur exactly; otherwise each word
-    may lie that many words off its place. Returns one row per document:
-    doc_id, n_words, n_hit (words inside an occurrence) and items (ids whose
-    passages occur, as strings in ascending order). Items without words match
-    nothing. The passages are sent to every task, so ``items`` may hold 64 MB of
-    text at most; larger sets are refused and have to be searched in parts.
-    """
-    items = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).filter("text IS NOT NULL")
-    if (items.agg(F.sum(F.length("text"))).first()[0] or 0) > MOST_ITEM_BYTES:
-        raise ValueError(f"items hold more than {MOST_ITEM_BYTES} bytes of text; search them in parts")
-    passages = [(r.item_id, words(bytes(r.text))) for r in items.collect()]
+def _search(docs: DataFrame, items: DataFrame, window: int, slack: int) -> DataFrame:
+    """Where passages of ``items`` occur: doc_id, version, n_words, begins and ends of the words hit, and item ids."""
+    passages = [(r.item_id or "", words(bytes(r.text))) for r in items.collect()]
     terms = {w for _, own in passages for w in own}
     index = build_index(docs, terms, 1 + 2 * slack)
     number = {t: i for i, t in enumerate(sorted(terms))}
@@ -134,7 +125,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         number_of, wanted = shared.value
         head = rows["term"].isna()
-        ids, starts, counts = np.frombuffer(rows["positions"][head].iloc[0], "<i8").reshape(3, -1)
+        ids, starts, counts, versions = np.frombuffer(rows["positions"][head].iloc[0], "<i8").reshape(4, -1)
         span = int(starts[-1] + counts[-1] + 2)
         lists = sorted((number_of[bytes(t)], p) for t, p in zip(rows["term"][~head], rows["positions"][~head]))
         keys = np.concatenate([t * span + np.frombuffer(p, "<i4").astype(np.int64) for t, p in lists] or [np.zeros(0, np.int64)])
@@ -146,8 +137,43 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
             np.add.at(edge, np.minimum(start + table.shape[1], starts[doc] + counts[doc]), -1)
             for d, w in set(zip(doc.tolist(), which.tolist())):
                 found[d].update(names[w])
-        inside = np.r_[0, np.cumsum(np.cumsum(edge) > 0)]
-        return pd.DataFrame({"doc_id": ids, "n_words": counts, "n_hit": inside[starts + counts] - inside[starts],
-                             "items": [sorted(f) for f in found]})
+        # Free positions part the documents, so no run of hit words leaves its document.
+        turns = np.flatnonzero(np.diff(np.cumsum(edge) > 0, prepend=False, append=False))
+        begins, ends = turns[::2], turns[1::2]
+        cuts = np.searchsorted(begins, starts)
+        return pd.DataFrame({"doc_id": ids, "version": versions, "n_words": counts, "items": [sorted(f) for f in found]} | {
+            name: [own - first for own, first in zip(np.split(at, cuts[1:]), starts)] for name, at in (("begins", begins), ("ends", ends))})
+
+    columns = "doc_id long, version long, n_words long, items array<string>, begins array<long>, ends array<long>"
+    return index.groupBy("segment").applyInPandas(search, columns)
+
 
-    return index.groupBy("segment").applyInPandas(search, "doc_id long, n_words long, n_hit long, items array<string>")
+def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 0, block_bytes: int = ITEM_BLOCK_BYTES) -> DataFrame:
+    """Mark the words of ``docs`` that lie in passages of ``items`` (item_id, text).
+
+    A passage is ``window`` consecutive words of an item, or the whole of a
+    shorter item. With ``slack`` 0 it must occur exactly; otherwise each word
+    may lie that many words off its place. Returns one row per document:
+    doc_id, n_words, n_hit (words inside an occurrence) and items (ids whose
+    passages occur, as strings in ascending order, null as the empty string).
+    Items without words match nothing. Repeated documents have a row each, repeated items count once.
+
+    The passages are sent to every task, so items are dealt into blocks of
+    about ``block_bytes`` of text, and each block is searched in a pass over
+    all documents. A document's text has to fit into a task's memory, an item's into the driver's.
+    """
+    items = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).filter("text IS NOT NULL")
+    blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_bytes))
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    found = reduce(DataFrame.union, [_search(docs, items.filter(block == k), window, slack) for k in range(blocks)])
+    if blocks > 1:  # Rows equal in id and text are alike in every block: their number is kept, not which is which.
+        together = lambda name: F.flatten(F.collect_list(name)).alias(name)
+        found = found.groupBy("doc_id", "version").agg(F.max("n_words").alias("n_words"), together("items"), together("begins"), together("ends"),
+                                                       (F.count("*") / blocks).cast("int").alias("copies"))
+        found = found.withColumns({"items": F.array_sort(F.array_distinct("items")), "copies": F.explode(F.sequence(F.lit(1), "copies"))})
+    runs = F.array_sort(F.zip_with("begins", "ends", lambda begin, end: F.struct(begin.alias("begin"), end.alias("end"))))
+    none = F.struct(F.lit(0).cast("long").alias("hit"), F.lit(0).cast("long").alias("reached"))
+    covered = F.aggregate(runs, none, lambda seen, run: F.struct(
+        (seen["hit"] + F.greatest(F.lit(0), run["end"] - F.greatest(run["begin"], seen["reached"]))).alias("hit"),
+        F.greatest(seen["reached"], run["end"]).alias("reached")))
+    return found.select("doc_id", "n_words", covered["hit"].alias("n_hit"), "items")
