@@ -2,7 +2,8 @@
 
 Documents are placed by the leading bits of a hash. A shard that is over the
 byte limit is split on one more bit, and only that shard, until every shard
-fits. All work is DataFrame code on one narrow row per document.
+fits. Repeated rows share all bits; they are numbered and split by number. All
+work but the last join is DataFrame code on one narrow row per document.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.llm.tables import stored
@@ -26,8 +27,9 @@ def shard(docs: DataFrame, limit: int, size: Column | None = None) -> DataFrame:
     ``shard`` holds name (the hash bits that its documents share), bytes (of
     the document) and shard_bytes. ``size`` defaults to the UTF-8 length of
     the text, 0 for null. A document above ``limit`` gets a shard of its own;
-    only such a shard, or one of rows equal in doc_id and text, can be over
-    the limit. An input column of the name ``shard`` is replaced.
+    only such a shard can be over the limit. Where rows equal in doc_id and
+    text are too many for one shard, the names of theirs end in a plus sign and
+    a number. An input column of the name ``shard`` is replaced.
     """
     size = F.coalesce(F.octet_length("text") if size is None else size, F.lit(0)).cast("long")
     keyed = docs.drop("shard").withColumns({"hash": F.xxhash64("doc_id", "text"), "bytes": size})
@@ -46,5 +48,12 @@ def shard(docs: DataFrame, limit: int, size: Column | None = None) -> DataFrame:
         left = left.join(over, "prefix", "left_semi").drop("prefix")
         depth += 1
     names = reduce(DataFrame.union, placed)
-    return keyed.join(names, "hash").select(
-        *docs.drop("shard").columns, F.struct("name", "bytes", "shard_bytes").alias("shard"))
+    # Only repeated rows can be over the limit together and within it alone.
+    repeated = (F.col("shard_bytes") > limit) & (F.col("bytes") < F.col("shard_bytes"))
+    each = F.greatest(F.lit(1), F.floor(F.lit(limit) / F.greatest("bytes", F.lit(1))))
+    part = F.floor((F.row_number().over(Window.partitionBy("hash").orderBy("hash")) - 1) / each)
+    split = keyed.join(names, "hash").withColumn("part", F.when(repeated, part))
+    return split.select(*docs.drop("shard").columns, F.struct(
+        F.when(F.col("part").isNull(), F.col("name")).otherwise(F.concat("name", F.lit("+"), "part")).alias("name"), "bytes",
+        F.when(F.col("part").isNull(), F.col("shard_bytes")).otherwise(
+            F.least(each * F.col("bytes"), F.col("shard_bytes") - F.col("part") * each * F.col("bytes"))).cast("long").alias("shard_bytes")).alias("shard"))
