@@ -1,8 +1,9 @@
 """Drop documents of unusual make-up: fixed quality rules, then robust multivariate outliers.
 
 For each language and source, the minimum covariance determinant gives a
-centre and a spread that up to a quarter of odd documents cannot distort.
-Its concentration steps run as Spark aggregations: documents are ranked by
+centre and a spread that up to half of the documents cannot distort. From
+several starts, concentration steps look for the half of the documents with the
+smallest determinant. They run as Spark aggregations: documents are ranked by
 distance in narrow bins, whose sums of moments go to the driver, so neither
 a large source nor the number of documents matters to any single task.
 """
@@ -98,10 +99,11 @@ def _distance(d: int) -> Column:
 
 
 def distances(rows: DataFrame, group: Column, values: list[Column], floor: np.ndarray,
-              support: float = 0.75, steps: int = 6) -> DataFrame:
+              support: float = 0.5, steps: int = 8) -> DataFrame:
     """``rows`` with ``distance``: squared Mahalanobis distance from the robust centre of its group.
 
-    Distances are scaled so that their median is that of the chi-squared
+    The estimate starts from the lower quartiles, the medians and the upper
+    quartiles, and keeps the outcome with the smallest determinant. Distances are scaled so that their median is that of the chi-squared
     distribution. Groups under 50 rows are estimated together. ``floor`` is
     the least standard deviation of each value.
     """
@@ -113,24 +115,25 @@ def distances(rows: DataFrame, group: Column, values: list[Column], floor: np.nd
     small = {g for g, r in found.items() if r.n < LEAST_DOCS}
     model = {}
     for g, r in found.items():
-        low, middle, high = np.array(rest.q if g in small else r.q, float).T
-        model[g] = middle, np.diag(((high - low) / 1.349) ** 2 + floor ** 2), 1.0
+        quarters = np.array(rest.q if g in small else r.q, float).T
+        spread = np.diag(((quarters[2] - quarters[0]) / 1.349) ** 2 + floor ** 2)
+        model |= {(g, start): (centre, spread, 1.0) for start, centre in enumerate(quarters)}
 
     def placed() -> DataFrame:
-        table = [(g, "" if g in small else g, m.tolist(), (np.linalg.inv(c) / s).ravel().tolist()) for g, (m, c, s) in model.items()]
-        table = spark.createDataFrame(table, "grp string, pool string, centre array<double>, inverse array<double>")
+        table = [(g, "" if g in small else g, start, m.tolist(), (np.linalg.inv(c) / s).ravel().tolist()) for (g, start), (m, c, s) in model.items()]
+        table = spark.createDataFrame(table, "grp string, pool string, start int, centre array<double>, inverse array<double>")
         return rows.join(F.broadcast(table), "grp").withColumn("distance", _distance(d))
 
     pairs = [(i, j) for i in range(d) for j in range(i, d)]
     for step in range(steps if found else 0):
         bin_ = F.floor(F.log2(F.greatest("distance", F.lit(1e-6))) * BINS_PER_DOUBLING)
-        sums = placed().groupBy("pool", bin_.alias("bin")).agg(
+        sums = placed().groupBy("pool", "start", bin_.alias("bin")).agg(
             F.count("*").alias("n"), F.array(*[F.sum(F.col("x")[i]) for i in range(d)]).alias("s"),
             F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i, j in pairs]).alias("ss")).collect()
         bins = defaultdict(list)
         for r in sorted(sums, key=lambda r: r.bin):
-            bins[r.pool].append(r)
-        for pool, own in bins.items():
+            bins[r.pool, r.start].append(r)
+        for (pool, start), own in bins.items():
             count = np.cumsum([r.n for r in own])
             near = own[: int(np.searchsorted(count, support * count[-1])) + 1]
             n = sum(r.n for r in near)
@@ -141,10 +144,12 @@ def distances(rows: DataFrame, group: Column, values: list[Column], floor: np.nd
             middle = 2 ** ((own[int(np.searchsorted(count, count[-1] / 2))].bin + 0.5) / BINS_PER_DOUBLING)
             scale = max(1.0, middle / _chi2(0.5, d)) if step == steps - 1 else 1.0
             for g in small if pool == "" else (pool,):
-                model[g] = centre, spread + np.diag(floor ** 2), scale
+                model[g, start] = centre, spread + np.diag(floor ** 2), scale
+    best = [min(((g, start) for start in range(3)), key=lambda k: np.linalg.det(model[k][1])) for g in found]
+    model = {k: model[k] for k in best}
     if not found:
         return rows.withColumn("distance", F.lit(0.0)).drop("x", "grp")
-    return placed().drop("x", "grp", "pool", "centre", "inverse")
+    return placed().drop("x", "grp", "pool", "start", "centre", "inverse")
 
 
 def judge(docs: DataFrame, tail: float = 1e-7) -> DataFrame:

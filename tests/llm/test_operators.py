@@ -72,7 +72,8 @@ def test_near_duplicates_equal_all_pairs(docs, rows, monkeypatch):
 
 def test_contamination_equals_plain_search(spark, docs, rows):
     texts = [t for _, t, *_ in rows if t and 12 < len(t.split()) < 500]
-    items = [(1, " ".join(texts[0].split()[:11])), (2, texts[5].upper()), (3, "two, WORDS"), (4, None), (5, ""), (6, texts[9] + " end"), (7, "x")]
+    items = [(1, " ".join(texts[0].split()[:11])), (2, texts[5].upper()), (3, "two, WORDS"), (4, None), (5, ""), (6, texts[9] + " end"), (7, "x"),
+             (None, " ".join(texts[0].split()[1:12])), (None, "x")]
 
     def words(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -87,10 +88,12 @@ def test_contamination_equals_plain_search(spark, docs, rows):
             for k in range(len(own) - n + 1):
                 if tuple(own[k:k + n]) in windows:
                     hit.update(range(k, k + n))
-                    found.add(str(item))
+                    found.add(str(item or ""))
         want[i] = (len(own), len(hit), sorted(found))
-    got = decontamination.contamination(docs, spark.createDataFrame(items, "item_id long, text string"))
-    assert {r.doc_id: (r.n_words, r.n_hit, r.items) for r in got.collect()} == want
+    for block_bytes in (1 << 20, 200):
+        got = decontamination.contamination(docs.union(docs.filter("doc_id = 9")), spark.createDataFrame(items, "item_id long, text string"), block_bytes=block_bytes)
+        found = [(r.doc_id, (r.n_words, r.n_hit, r.items)) for r in got.collect()]
+        assert sorted(found) == sorted([*want.items(), (9, want[9])])
 
 
 def test_contamination_finds_near_phrases(spark):
@@ -164,6 +167,17 @@ def test_shards_fit(docs, rows):
         assert not any(other != name and other.startswith(name) for other in shards)
 
 
+def test_repeated_rows_fill_shards_up_to_the_limit(spark):
+    sizes = {1: (3000, 2), 2: (900, 11), 3: (5000, 3), 4: (10, 1), 5: (0, 6)}
+    table = [(i, "x" * size) for i, (size, copies) in sizes.items() for _ in range(copies)]
+    shards = {}
+    for r in sharding.shard(spark.createDataFrame(table, "doc_id long, text string"), 4000).collect():
+        shards.setdefault(r.shard.name, []).append(r.shard)
+    assert sum(map(len, shards.values())) == len(table)
+    for own in shards.values():
+        assert {s.shard_bytes for s in own} == {sum(s.bytes for s in own)} and (own[0].shard_bytes <= 4000 or len(own) == 1)
+
+
 def test_licences_in_lines_and_paragraphs(spark):
     grant = licences.TEMPLATES["MIT"][1]
     texts = [(1, "some words\nReleased under the MIT license\nmore words"), (2, grant.replace(" to ", "\nto ", 3) + "\n\nother text"), (3, None), (4, ""),
@@ -179,7 +193,7 @@ def test_licences_beside_other_words(spark):
     texts = [(1, "This project is released under the MIT License."), (2, "one two three " * 50 + grant + " four five six" * 50), (3, comment),
              (4, "Words before. This work is licensed under the GNU Lesser General Public License, version 3. Licensed under CC BY 4.0. Words after."),
              (5, "the license of this work is under the general public"), (6, "some words " + edited + " more words"),
-             (7, "Released under the MIT License. " * 3000)]
+             (7, "Released under the MIT License. " * 100_000)]
     found = {r.doc_id: [x.licence for x in r.licences] for r in licences.scan_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
     assert found == {1: ["MIT"], 2: ["MIT"], 3: ["MIT"], 4: ["CC-BY-4.0", "LGPL-3.0"], 5: [], 6: ["MIT"], 7: ["MIT"]}
 
@@ -219,6 +233,16 @@ def test_outliers_are_rejected(spark):
     assert all(kept[i] for i in range(300)) and not any(kept[i] for i in [*range(300, 320), 999])
 
 
+def test_outliers_that_are_a_third_of_a_source(spark):
+    pick = random.Random(6)
+    usual = [" ".join("".join(pick.choices("abcdef", k=pick.randint(2, 8))) for _ in range(pick.randint(30, 300))) for _ in range(260)]
+    for junk in (" ".join("q$%q" + str(k) for k in range(60)), None):
+        odd = [junk or " ".join(w * 5 + "#" * pick.randint(1, 4) for w in t.split()) for t in usual[:140]]
+        table = [(i, t, "en", "a") for i, t in enumerate(usual + odd)]
+        kept = {r.doc_id: r.kept for r in outliers.judge(spark.createDataFrame(table, DOCS)).collect()}
+        assert all(kept[i] for i in range(260)) and not any(kept[i] for i in range(260, 400))
+
+
 def test_languages_by_compression(spark):
     pick = random.Random(2)
     syllables = {"en": ["the", "ing", "and", "tion", "her"], "de": ["sch", "ung", "der", "keit", "ein"]}
@@ -260,6 +284,14 @@ def test_toxicity_knows_misspellings(spark):
     assert score[1] > 2 * score[0] and score[2] == score[3]
 
 
+def test_toxicity_samples_follow_the_labels(spark):
+    docs = [(i, f"b a b {i}") for i in range(50)] + [(1, "twice"), (2, None)]
+    labels = [(i, int(i < 10)) for i in range(60)] + [(20, 1), (21, None), (3, 1)]
+    found = toxicity.sample(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    want = sorted((i, " ".join(dict.fromkeys(t.split())).encode(), int(i < 10 or i == 20)) for i, t in docs if t)
+    assert found == [x[1:] for x in want]
+
+
 def test_empty_tables(spark, none):
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert jaccard.near_duplicates(none).count() == 0
