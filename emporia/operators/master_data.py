@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporia.functions.columns import ROLES, SEXES, as_of_ts, conform, declared
+from emporia.functions.columns import ROLES, SEXES, conform, declared
+from emporia.functions.defaults import restamped
 from emporia.sources.tables import SCHEMAS, Shop
 
 
-def _clean(df: DataFrame, values: dict[str, Column], stamp: str, as_of: str) -> DataFrame:
-    """``df`` with the cleaned ``values``; rows that differ get ``as_of`` in ``stamp`` and list their changed columns."""
+def _clean(df: DataFrame, values: dict[str, Column], table: str, as_of: str) -> DataFrame:
+    """``df`` with the cleaned ``values``; rows that differ get ``as_of`` as update time and list their changed columns."""
     differs = [F.when(~v.eqNullSafe(F.col(c)), F.lit(c)) for c, v in values.items()]
     df = df.withColumn("changed_columns", F.nullif(F.concat_ws(",", *differs), F.lit("")))
-    time = F.when(F.col("changed_columns").isNotNull(), as_of_ts(as_of)).otherwise(F.col(stamp))
-    return df.withColumns(values | {stamp: time})
+    return restamped(df.withColumns(values), table, F.col("changed_columns").isNotNull(), as_of)
 
 
 def clean_master_data(shop: Shop, as_of: str) -> dict[str, DataFrame]:
@@ -25,8 +25,8 @@ def clean_master_data(shop: Shop, as_of: str) -> dict[str, DataFrame]:
     """
     accounts = _clean(shop.accounts, {
         "role": F.coalesce(declared("role", ROLES), "role"), "fullname": F.trim("fullname"),
-        "sex": F.coalesce(declared("sex", SEXES), "sex"), "email": F.lower(F.trim("email"))}, "updated_date", as_of)
-    warehouses = _clean(shop.warehouses, {"city": F.trim("city")}, "update_at", as_of)
+        "sex": F.coalesce(declared("sex", SEXES), "sex"), "email": F.lower(F.trim("email"))}, "accounts", as_of)
+    warehouses = _clean(shop.warehouses, {"city": F.trim("city")}, "warehouses", as_of)
     changes = [df.select(F.lit(name).alias("table_name"), "id", "changed_columns", F.col(stamp).alias("updated_at"))
                for name, df, stamp in (("accounts", accounts, "updated_date"), ("warehouses", warehouses, "update_at"))]
     result = conform(changes[0].union(changes[1]), "table_name string, id bigint, changed_columns string, updated_at timestamp_ntz")

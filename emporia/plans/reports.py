@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.operators import reports
+from emporia.operators import reports, survival
 from emporia.sources.tables import Shop
 
 
@@ -30,3 +30,7 @@ def bill_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def coupon_effectiveness(spark: SparkSession, root: str) -> DataFrame:
     return reports.coupon_effectiveness(Shop(spark, root))
+
+
+def delivery_promise(spark: SparkSession, root: str) -> DataFrame:
+    return survival.delivery_promise(Shop(spark, root), "2027-01-01")
