@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.operators import merchandising
+from emporia.operators import merchandising, recommendations
 from emporia.plans.pricing import VALID_DISCOUNTS_AS_OF
 from emporia.plans.publishing import publish_and_read
 from emporia.session import checkpointed
 from emporia.sources.tables import Shop
 
 
+# Recommendations use what was known at the first moment; what interest is worth is learned from the quarter before it.
+RECOMMEND_AS_OF = "2026-10-01"
+LEARN_FROM = "2026-07-01"
+
+
 def storefront_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Publish the listing, and the products set aside with their reason; return both in one table."""
     result = checkpointed(merchandising.storefront_catalog(Shop(spark, root)))
@@ -24,3 +29,11 @@ def wish_list_offers(spark: SparkSession, root: str) -> DataFrame:
 
 def bought_together(spark: SparkSession, root: str) -> DataFrame:
     return merchandising.bought_together(Shop(spark, root))
+
+
+def product_bundles(spark: SparkSession, root: str) -> DataFrame:
+    return recommendations.product_bundles(Shop(spark, root))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return recommendations.product_recommendations(Shop(spark, root), RECOMMEND_AS_OF, LEARN_FROM)
