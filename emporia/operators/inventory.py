@@ -14,8 +14,11 @@ stock (at most one per unit of stock) reach the per-product fold.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
+from itertools import groupby, islice
+from operator import itemgetter
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,28 +111,33 @@ def stock_coverage(shop: Shop) -> DataFrame:
     return conform(df.withColumn("coverage", cov), "product_id bigint, demand bigint, stock bigint, coverage string")
 
 
-def _drain_rows(lines: list[tuple[int, int]], stock: list[tuple[int, int]]) -> pd.DataFrame:
-    """Replay one product's lines (``(line_id, units)`` in order) against its stock rows; return the picks."""
-    ids = np.array([s[0] for s in stock], dtype=np.int64)
-    inv = np.array([s[1] for s in stock], dtype=np.int64)
-    out_line, out_stock, out_units = [], [], []
-    for line_id, need in lines:
-        if need <= 0 or inv.size == 0:
-            continue
-        for j in np.lexsort((ids, -inv)):
-            if need == 0 or inv[j] <= 0:
-                break
-            take = min(int(inv[j]), need)
-            inv[j] -= take
-            need -= take
-            out_line.append(line_id)
-            out_stock.append(int(ids[j]))
-            out_units.append(take)
-        if inv.max(initial=0) <= 0:
-            break
-    return pd.DataFrame({"line_id": np.array(out_line, dtype=np.int64),
-                         "stock_id": np.array(out_stock, dtype=np.int64),
-                         "units": np.array(out_units, dtype=np.int64)})
+def _picks(rows: Iterable[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """What each line takes from which stock row, always from the fullest (the lowest id on ties).
+
+    ``rows`` (product, kind, id, units) come product by product, first its stock
+    (kind 0), then its lines in order; only the stock left is held in memory.
+    """
+    for _, of_product in groupby(rows, itemgetter(0)):
+        stock: list[tuple[int, int]] = []
+        for _, kind, row_id, units in of_product:
+            if kind == 0:
+                if units > 0:
+                    heappush(stock, (-units, row_id))
+                continue
+            while units > 0 and stock:
+                minus_left, stock_id = heappop(stock)
+                take = min(-minus_left, units)
+                units -= take
+                if minus_left + take < 0:
+                    heappush(stock, (minus_left + take, stock_id))
+                yield row_id, stock_id, take
+
+
+def _drain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows = (row for pdf in batches for row in zip(*(pdf[c].tolist() for c in ("product_id", "_kind", "_id", "_units"))))
+    picks = _picks(rows)
+    while some := list(islice(picks, 10_000)):
+        yield pd.DataFrame(some, columns=["line_id", "stock_id", "units"])
 
 
 def allocate_lines(lines: DataFrame, stock: DataFrame, order: list[str], bucket: Column) -> dict[str, DataFrame]:
@@ -159,24 +167,8 @@ def allocate_lines(lines: DataFrame, stock: DataFrame, order: list[str], bucket:
     sort_cols = ["product_id", "_kind", *[c if c != "line_id" else "_id" for c in order], "_id"]
     both = both.repartition("product_id").sortWithinPartitions(*sort_cols)
 
-    def fold(batches):
-        product, stock_rows_, lines_ = None, [], []
-        for pdf in batches:
-            for pid, kind, rid, units in zip(pdf["product_id"].to_numpy(), pdf["_kind"].to_numpy(),
-                                             pdf["_id"].to_numpy(), pdf["_units"].to_numpy()):
-                if pid != product:
-                    if lines_:
-                        yield _drain_rows(lines_, stock_rows_)
-                    product, stock_rows_, lines_ = pid, [], []
-                if kind == 0:
-                    stock_rows_.append((int(rid), int(units)))
-                else:
-                    lines_.append((int(rid), int(units)))
-        if lines_:
-            yield _drain_rows(lines_, stock_rows_)
-
     # The picks feed the shortfall, the new stock and the published picks: computed once.
-    picks = checkpointed(both.mapInPandas(fold, PICK_SCHEMA))
+    picks = checkpointed(both.mapInPandas(_drain, PICK_SCHEMA))
     taken = picks.groupBy("line_id").agg(F.sum("units").alias("_taken"))
     shortfall = lines.select("line_id", "product_id", "quantity").join(taken, "line_id", "left").select(
         "line_id", "product_id", (F.col("quantity") - F.coalesce("_taken", F.lit(0))).alias("shortfall"))

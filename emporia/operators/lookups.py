@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from emporia.functions.columns import conform
 from emporia.functions.sequence import gap_segments
 from emporia.operators.accounts import classify_logins
-from emporia.operators.carts import apply_event, cart_events
+from emporia.operators.carts import apply_event, cart_events, event_rows, segment_of
 from emporia.session import portable
 from emporia.sources.tables import Shop
 
@@ -39,12 +40,10 @@ def session_lookups(shop: Shop, ttls: list[int]) -> DataFrame:
 def _replay_all(ttls: list[int]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Replay sorted cart events once per time-to-live, side by side, holding one cart each."""
     def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        place, carts, lookups, hits = None, {}, 0, dict.fromkeys(ttls, 0)
-        for batch in batches:
-            for r in batch.to_dict("records"):
-                r["ts"] = r["ts"].to_pydatetime()
-                if place != (r["user_id"], r["seg_id"]):
-                    place, carts = (r["user_id"], r["seg_id"]), dict.fromkeys(ttls)
+        lookups, hits = 0, dict.fromkeys(ttls, 0)
+        for _, rows in groupby(event_rows(batches), segment_of):
+            carts = dict.fromkeys(ttls)
+            for r in rows:
                 lookup = r["op"] == "cart_get"
                 lookups += lookup
                 for ttl in ttls:
