@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.functions.columns import conform
-from emporia.functions.sequence import gap_segments
 from emporia.operators.accounts import classify_logins
 from emporia.operators.carts import apply_event, cart_events, event_rows, segment_of
 from emporia.session import portable
@@ -61,7 +60,7 @@ def cart_lookups(shop: Shop, ttls: list[int]) -> DataFrame:
     A pause as long as the longest time-to-live ends every cart, so a user's
     log is cut at such pauses and its parts are replayed on their own.
     """
-    events = gap_segments(cart_events(shop), "user_id", max(ttls), F.to_date("ts"))
+    events = cart_events(shop, max(ttls))
     events = events.repartition("user_id", "seg_id").sortWithinPartitions("user_id", "seg_id", "ts", "event_id")
     parts = events.mapInPandas(_replay_all(ttls), "ttl_s int, lookups bigint, hits bigint")
     counts = parts.groupBy("ttl_s").agg(F.sum("lookups").alias("lookups"), F.sum("hits").alias("hits"))
