@@ -48,3 +48,10 @@ def test_replay_keeps_only_what_changed(spark, root, replayed):
     assert replayed.count() <= 2 * VISITS * len(VISIT)
     got = {r.product_id: r.quantity for r in jobs.replay_carts(spark, root).collect()}
     assert got == {2: 4} | {p: 1 for p in range(4, ITEMS + 1)}
+
+
+def test_abandoned_carts_count_unchanged_items(spark, root, replayed):
+    assert replayed.count() <= 2 * VISITS * len(VISIT)
+    got = sorted(tuple(r) for r in jobs.cart_abandonment(spark, root).collect())
+    units = ITEMS - 2 + 3
+    assert got == [(7, START + dt.timedelta(seconds=600 * k) + LEFT, ITEMS - 2, units, Decimal(2 * units)) for k in range(VISITS)]
