@@ -55,3 +55,9 @@ def test_abandoned_carts_count_unchanged_items(spark, root, replayed):
     got = sorted(tuple(r) for r in jobs.cart_abandonment(spark, root).collect())
     units = ITEMS - 2 + 3
     assert got == [(7, START + dt.timedelta(seconds=600 * k) + LEFT, ITEMS - 2, units, Decimal(2 * units)) for k in range(VISITS)]
+
+
+def test_checkouts_buy_from_the_stored_cart(spark, root, replayed):
+    assert replayed.count() <= 2 * VISITS * len(VISIT)
+    got = sorted(tuple(r) for r in jobs.checkout_processing(spark, root).collect())
+    assert got == [(10 * k + 3, 7, None, 1, 1) for k in range(VISITS)]
