@@ -61,3 +61,11 @@ def test_checkouts_buy_from_the_stored_cart(spark, root, replayed):
     assert replayed.count() <= 2 * VISITS * len(VISIT)
     got = sorted(tuple(r) for r in jobs.checkout_processing(spark, root).collect())
     assert got == [(10 * k + 3, 7, None, 1, 1) for k in range(VISITS)]
+
+
+def test_resolved_cart_counts_unchanged_items(spark, root):
+    moment = str(START + dt.timedelta(seconds=25))
+    folded = carts.replay(Shop(spark, root), moment).filter("kind <> 'stored_item'").cache()
+    assert folded.count() <= 2 * VISITS * len(VISIT) + VISITS
+    got = carts.resolve_at(carts.resolve_carts(Shop(spark, root), folded), moment).collect()
+    assert [tuple(r) for r in got] == [(7, "live", ITEMS - 1, ITEMS - 1 + 3)]
