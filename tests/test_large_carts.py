@@ -69,3 +69,9 @@ def test_resolved_cart_counts_unchanged_items(spark, root):
     assert folded.count() <= 2 * VISITS * len(VISIT) + VISITS
     got = carts.resolve_at(carts.resolve_carts(Shop(spark, root), folded), moment).collect()
     assert [tuple(r) for r in got] == [(7, "live", ITEMS - 1, ITEMS - 1 + 3)]
+
+
+def test_synced_carts_keep_all_stored_items(spark, root, replayed):
+    assert replayed.count() <= 2 * VISITS * len(VISIT)
+    got = {r.product_id: (r.quantity, r.source) for r in jobs.sync_carts(spark, root).collect()}
+    assert got == {1: (1, "stored"), 2: (4, "live"), 3: (1, "stored")} | {p: (1, "live") for p in range(4, ITEMS + 1)}
