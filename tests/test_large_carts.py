@@ -75,3 +75,12 @@ def test_synced_carts_keep_all_stored_items(spark, root, replayed):
     assert replayed.count() <= 2 * VISITS * len(VISIT)
     got = {r.product_id: (r.quantity, r.source) for r in jobs.sync_carts(spark, root).collect()}
     assert got == {1: (1, "stored"), 2: (4, "live"), 3: (1, "stored")} | {p: (1, "live") for p in range(4, ITEMS + 1)}
+
+
+def test_lookups_do_not_carry_the_stored_cart(spark, root):
+    from emporia.operators import lookups
+
+    shop = Shop(spark, root)
+    assert not [c for c, kind in carts.cart_events(shop).dtypes if kind.startswith("array")]
+    got = {r.ttl_s: (r.lookups, r.hits) for r in lookups.cart_lookups(shop, [180, 3600]).collect()}
+    assert got == {180: (VISITS, 0), 3600: (VISITS, VISITS - 1)}
