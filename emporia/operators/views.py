@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions.columns import conform, declared, norm, ROLES
+from emporia.functions.lookup import spread_join
 from emporia.sources.tables import Shop
 
 
@@ -32,12 +33,12 @@ def order_full_info(shop: Shop) -> DataFrame:
     products = shop.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
     coupons = shop.discount.select(F.col("id").alias("discount_product_id"),
                                    F.col("discount_code").alias("discount_applied"))
+    # Many orders have no employee, or the same one: names are looked up per order, with each key's orders spread.
+    orders = spread_join(orders.join(cust, "customer_id"), staff, "employee_id", "order_id", "left")
     df = (
-        lines.join(orders, "order_id")
-        .join(cust, "customer_id")
-        .join(products, "product_id")
-        .join(staff, "employee_id", "left")
+        lines.join(products, "product_id")
         .join(coupons, "discount_product_id", "left")
+        .join(orders, "order_id")
     )
     return conform(df, ORDER_FULL_INFO_COLUMNS)
 
@@ -95,8 +96,7 @@ def bill_summary(shop: Shop) -> DataFrame:
     staff = staff.join(orders.select("employee_id").distinct(), "employee_id", "left_semi")
     df = (
         shop.bill.withColumnRenamed("id", "bill_id")
-        .join(orders, "order_id")
-        .join(staff, "employee_id")
+        .join(spread_join(orders, staff, "employee_id", "order_id"), "order_id")
         .join(amounts, "order_id")
     )
     return conform(df, "bill_id bigint, order_id bigint, transaction_id string, create_date timestamp_ntz, "
