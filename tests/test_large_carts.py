@@ -84,3 +84,12 @@ def test_lookups_do_not_carry_the_stored_cart(spark, root):
     assert not [c for c, kind in carts.cart_events(shop).dtypes if kind.startswith("array")]
     got = {r.ttl_s: (r.lookups, r.hits) for r in lookups.cart_lookups(shop, [180, 3600]).collect()}
     assert got == {180: (VISITS, 0), 3600: (VISITS, VISITS - 1)}
+
+
+def test_stream_keeps_only_what_changed(spark, root, tmp_path):
+    from emporia.streaming import carts as stream
+
+    out = str(tmp_path / "out")
+    got = {r.product_id: r.quantity for r in stream.stream_carts(Shop(spark, root), out, str(tmp_path / "checkpoint")).collect()}
+    assert got == {2: 4} | {p: 1 for p in range(4, ITEMS + 1)}
+    assert spark.read.parquet(out).filter("kind = 'final_item'").count() < ITEMS
