@@ -81,3 +81,8 @@ def test_search_matches_brute_force(spark, sf_root):
         for r in fn(shop).orderBy("event_id", "rank").collect():
             got[r.event_id].append((r.product_id, round(r.score, 6)))
         assert dict(got) == want
+
+
+def test_natural_searches_meet_products_in_blocks(spark, tiny_root):
+    plan = search.search_natural(Shop(spark, tiny_root))._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInPandas" in plan
