@@ -75,3 +75,8 @@ def test_searches_find_mistyped_products(spark, tiny_root):
     plain = {(r.event_id, r.product_id): r.score for r in search.search_natural(shop).collect()}
     tolerant = {(r.event_id, r.product_id): r.score for r in search.search_typo_tolerant(shop).collect()}
     assert all(tolerant[k] >= score - 1e-9 for k, score in plain.items() if k in tolerant)
+
+
+def test_mistyped_searches_meet_products_in_blocks(spark, tiny_root):
+    plan = search.search_typo_tolerant(Shop(spark, tiny_root))._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInPandas" in plan
