@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions.columns import conform
 from emporia.operators.accounts import classify_logins
-from emporia.operators.carts import apply_event, cart_events, event_rows, segment_of
+from emporia.operators.carts import apply_event, cart_events, event_rows, in_order, part_of
 from emporia.session import portable
 from emporia.sources.tables import Shop
 
@@ -40,7 +40,7 @@ def _replay_all(ttls: list[int]) -> Callable[[Iterator[pd.DataFrame]], Iterator[
     """Replay sorted cart events once per time-to-live, side by side, holding one cart each."""
     def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lookups, hits = 0, dict.fromkeys(ttls, 0)
-        for _, rows in groupby(event_rows(batches), segment_of):
+        for _, rows in groupby(event_rows(batches), part_of):
             carts = dict.fromkeys(ttls)
             for r in rows:
                 lookup = r["op"] == "cart_get"
@@ -57,11 +57,10 @@ def _replay_all(ttls: list[int]) -> Callable[[Iterator[pd.DataFrame]], Iterator[
 def cart_lookups(shop: Shop, ttls: list[int]) -> DataFrame:
     """Reads of a user's cart, and how many of them find a live cart (even an empty one), per time-to-live.
 
-    A pause as long as the longest time-to-live ends every cart, so a user's
-    log is cut at such pauses and its parts are replayed on their own.
+    A pause as long as the longest time-to-live ends every cart, so a busy user's
+    log can be cut at such pauses and its parts are replayed on their own.
     """
-    events = cart_events(shop, max(ttls))
-    events = events.repartition("user_id", "seg_id").sortWithinPartitions("user_id", "seg_id", "ts", "event_id")
+    events = in_order(cart_events(shop, max(ttls)))
     parts = events.mapInPandas(_replay_all(ttls), "ttl_s int, lookups bigint, hits bigint")
     counts = parts.groupBy("ttl_s").agg(F.sum("lookups").alias("lookups"), F.sum("hits").alias("hits"))
     every = shop.spark.range(1).select(F.explode(F.lit(ttls)).alias("ttl_s"))

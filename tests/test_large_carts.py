@@ -1,6 +1,7 @@
 """A customer who opens a large stored cart again and again: carts are kept as changes, not copied. All rows are made up for the tests."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -93,3 +94,10 @@ def test_stream_keeps_only_what_changed(spark, root, tmp_path):
     got = {r.product_id: r.quantity for r in stream.stream_carts(Shop(spark, root), out, str(tmp_path / "checkpoint")).collect()}
     assert got == {2: 4} | {p: 1 for p in range(4, ITEMS + 1)}
     assert spark.read.parquet(out).filter("kind = 'final_item'").count() < ITEMS
+
+
+def test_log_is_shuffled_only_for_lookups_and_fold(spark, root, capsys):
+    carts.replay(Shop(spark, root)).filter("kind <> 'stored_item'").explain("formatted")
+    plan = capsys.readouterr().out
+    moved = [columns for columns in re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*?)\]", plan) if "event_id#" in columns]
+    assert 1 <= len(moved) <= 2, moved
