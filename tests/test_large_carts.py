@@ -101,3 +101,9 @@ def test_log_is_shuffled_only_for_lookups_and_fold(spark, root, capsys):
     plan = capsys.readouterr().out
     moved = [columns for columns in re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*?)\]", plan) if "event_id#" in columns]
     assert 1 <= len(moved) <= 2, moved
+
+
+def test_checkouts_of_a_busy_user_are_settled_in_parts(spark, root, monkeypatch):
+    monkeypatch.setattr(carts, "BUSY_EVENTS", 20)
+    got = sorted(tuple(r) for r in jobs.checkout_processing(spark, root).collect())
+    assert got == [(10 * k + 3, 7, None, 1, 1) for k in range(VISITS)]
