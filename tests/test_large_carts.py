@@ -107,3 +107,9 @@ def test_checkouts_of_a_busy_user_are_settled_in_parts(spark, root, monkeypatch)
     monkeypatch.setattr(carts, "BUSY_EVENTS", 20)
     got = sorted(tuple(r) for r in jobs.checkout_processing(spark, root).collect())
     assert got == [(10 * k + 3, 7, None, 1, 1) for k in range(VISITS)]
+
+
+def test_synced_carts_of_a_busy_user_hold_the_last_state(spark, root, monkeypatch):
+    monkeypatch.setattr(carts, "BUSY_EVENTS", 20)
+    got = {r.product_id: (r.quantity, r.source) for r in jobs.sync_carts(spark, root).collect()}
+    assert got == {1: (1, "stored"), 2: (4, "live"), 3: (1, "stored")} | {p: (1, "live") for p in range(4, ITEMS + 1)}
