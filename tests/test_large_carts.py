@@ -97,7 +97,7 @@ def test_stream_keeps_only_what_changed(spark, root, tmp_path):
 
 
 def test_log_is_shuffled_only_for_lookups_and_fold(spark, root, capsys):
-    carts.replay(Shop(spark, root)).filter("kind <> 'stored_item'").explain("formatted")
+    carts.in_order(carts.cart_events(Shop(spark, root), carts.CART_TTL_S)).explain("formatted")
     plan = capsys.readouterr().out
     moved = [columns for columns in re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*?)\]", plan) if "event_id#" in columns]
     assert 1 <= len(moved) <= 2, moved
