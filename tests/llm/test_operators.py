@@ -8,6 +8,7 @@ import re
 import zlib
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +127,28 @@ def test_records_hold_the_tokenizers_ids(spark, docs, rows):
         records.read_records(index).collect()
 
 
+def test_new_words_share_calls_of_the_tokenizer(monkeypatch):
+    """Random texts, made up for this test, with white space of every kind."""
+    monkeypatch.setattr(records, "CHUNK_BYTES", 400)
+    encoder = records.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2)
+    tokenizer, given = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    pick = random.Random(4)
+    parts = ["a", "é", "漢", ".", "'s", "<|endoftext|>", "1", "\x1c", "”", " ", " ", "\n", "\x85", "\xa0", "\u2003", "\u3000"]
+    texts = [None, ""] + ["".join(pick.choices(parts, k=pick.randint(1, 12))) for _ in range(3000)]
+    want = [encoder.pack(tokenizer.encode(t or "", add_special_tokens=False).ids) for t in texts]
+    assert list(encoder.encode(pa.array(texts))) == want
+    given.clear()
+    list(encoder.encode(pa.array([f"made up word{n}" for n in range(1000)])))
+    assert len(given) < 300
+
+
 def test_mix_reaches_its_targets(spark, docs):
     sized = docs.withColumn("size", mixing.word_count(F.col("text"))).filter("size < 1000").select("doc_id", "source", "size")
     mixed, sizes, targets = mixing.mix_sources(sized, F.array("source"), F.col("size"))
