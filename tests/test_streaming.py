@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -110,3 +111,20 @@ def test_session_stream_over_restart_equals_batch(spark, tiny_root, tmp_path):
     _land(paths, str(landing), 3)
     got = sessions.stream_sessions(Shop(spark, str(src)), str(tmp_path / "o"), str(tmp_path / "c"), max_files=1)
     _same(got, accounts.resolve_sessions(Shop(spark, tiny_root))["result"])
+
+
+def test_events_without_a_name_are_spread_over_tasks(spark):
+    # Made up for this test: 4,000 events without a name and one login.
+    events = spark.range(4001).select(F.col("id").alias("event_id"), F.when(F.col("id") == 7, "ann").alias("ident"))
+    accounts = spark.createDataFrame([(1, "ann"), (2, "ann"), (3, "bob")], "cand_id long, ident string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = sessions.with_accounts(events, accounts).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r.cand_id for r in rows if r.cand_id) == [1, 2] and len(rows) == 4002
+    assert max(Counter(r.task for r in rows).values()) < 1500
