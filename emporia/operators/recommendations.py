@@ -18,6 +18,8 @@ PAIR = ["customer_id", "product_id"]
 SIGNALS = ["wished", "in_cart", "companion"]
 #: Pairs without any purchase that each kind of interest starts with, so that a few lucky ones do not count as a pattern.
 DOUBT = 20
+#: Baskets that one task searches for bundles.
+TASK_BASKETS = 10_000
 
 
 def product_bundles(shop: Shop, min_orders: int = 3, one_in: int = 20_000) -> DataFrame:
@@ -31,10 +33,13 @@ def product_bundles(shop: Shop, min_orders: int = 3, one_in: int = 20_000) -> Da
     lines = lines.join(shop.shop_orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     baskets = lines.groupBy("order_id").agg(F.collect_set("product_id").alias("items")).filter("size(items) >= 3")
     baskets = checkpointed(baskets.select("items"))
+    n = baskets.count()
+    # The trees that a task builds hold its baskets and those of its products, so there are more tasks for more baskets.
+    tasks = max(baskets.rdd.getNumPartitions(), -(-n // TASK_BASKETS))
     least = max(min_orders, -(-shop.shop_orders.count() // one_in))
     # Half an order less, so that rounding the share cannot ask for one order too many.
-    share = min(1.0, (least - 0.5) / max(baskets.count(), 1))
-    sets = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets.filter((F.size("items") >= 3) & (F.col("freq") >= least))
+    share = min(1.0, (least - 0.5) / max(n, 1))
+    sets = FPGrowth(itemsCol="items", minSupport=share, numPartitions=tasks).fit(baskets.repartition(tasks)).freqItemsets.filter((F.size("items") >= 3) & (F.col("freq") >= least))
     return conform(sets.select(F.array_join(F.array_sort("items").cast("array<string>"), ",").alias("products"),
                                F.size("items").alias("size"), F.col("freq").alias("orders")),
                    "products string, size int, orders bigint")

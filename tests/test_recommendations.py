@@ -6,6 +6,7 @@ from itertools import combinations
 
 import duckdb
 import pytest
+from pyspark.ml.fpm import FPGrowth
 
 from emporia.operators import recommendations
 from emporia.plans import merchandising as jobs
@@ -35,6 +36,20 @@ def test_bundles_need_their_share_of_orders(spark, tiny_root, one_in, least):
     assert got == ([(f"{a},{b},{c}", 3, 4)] if least <= 4 else [])
 
 
+def test_more_baskets_get_more_tasks(spark, sf_root, monkeypatch):
+    want = {tuple(r) for r in jobs.product_bundles(spark, sf_root).collect()}
+    asked = []
+
+    def growth(**options):
+        asked.append(options["numPartitions"])
+        return FPGrowth(**options)
+
+    monkeypatch.setattr(recommendations, "FPGrowth", growth)
+    monkeypatch.setattr(recommendations, "TASK_BASKETS", 50)
+    assert {tuple(r) for r in jobs.product_bundles(spark, sf_root).collect()} == want
+    assert asked[0] >= 10
+
+
 @pytest.mark.parametrize("scale,share", [("sf0.01", 0.85), ("sf0.1", 1.0)])
 def test_recommendations_beat_best_sellers(spark, scale, share):
     root = os.path.join(data_dir(), scale)
