@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from emporia.operators import retrieval
@@ -38,3 +39,13 @@ def test_blocks_give_the_best_products(spark, monkeypatch, block):
     for search, *terms in searches:
         best = sorted(got.get(search, []), key=lambda pair: (-pair[1], pair[0]))[:5]
         assert best == _plain(weights, *terms, 5)
+
+
+def test_short_searches_look_at_few_products():
+    # Two frequent words that 10 products share: only these and the best of each word can be among the best.
+    ids = np.arange(100_000)
+    index = {"a": (ids[::2], np.ones(50_000)), "b": (np.union1d(ids[1::2], ids[:20:2]), np.ones(50_010))}
+    shared = retrieval.Shared(index, 10)
+    assert len(shared.candidates(["a", "b"])) <= 30
+    products, scores = retrieval.best_of(shared, ["a", "b"], [], [], 10)
+    assert products.tolist() == list(range(0, 20, 2)) and scores.tolist() == [2.0] * 10
