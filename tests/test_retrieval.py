@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from emporia.operators import retrieval
 
@@ -49,3 +50,12 @@ def test_short_searches_look_at_few_products():
     assert len(shared.candidates(["a", "b"])) <= 30
     products, scores = retrieval.best_of(shared, ["a", "b"], [], [], 10)
     assert products.tolist() == list(range(0, 20, 2)) and scores.tolist() == [2.0] * 10
+
+
+def test_few_searches_are_spread_over_tasks(spark):
+    searches = spark.range(500).selectExpr("id AS search", "array('a') AS wanted", "array() AS required", "array() AS excluded")
+    weights = spark.createDataFrame([("a", 1, 1.0)], "term string, product_id bigint, weight double")
+    found = retrieval.best_products(searches, weights, 5).withColumn("task", F.spark_partition_id())
+    assert found.count() == 500
+    if spark.sparkContext.defaultParallelism >= 4:
+        assert found.select("task").distinct().count() > 1
