@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.llm import decontamination, jaccard, jobs, mixing, sharding, toxicity
-from emporia.llm.tables import read, stored
+from emporia.llm.tables import read
+from emporia.session import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporia.llm.tables import shared_uri, stored
+from emporia.llm.tables import shared_uri
+from emporia.session import stored
 
 PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 CATALOGUE = ("file string, record int, url string, date string, http map<string,string>, digest string, payload_bytes long")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporia.llm.tables import stored
+from emporia.session import stored
 
 
 def components(edges: DataFrame) -> DataFrame:

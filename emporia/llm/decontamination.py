@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporia.llm.tables import as_bytes, stored
+from emporia.llm.tables import as_bytes
+from emporia.session import stored
 
 SEGMENT_WORDS = 1_000_000
 #: Passages are looked for in blocks of about so much text, each in a pass of its own.

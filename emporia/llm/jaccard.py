@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.llm.components import components
-from emporia.llm.tables import as_bytes, stored
+from emporia.llm.tables import as_bytes
+from emporia.session import stored
 
 SHINGLE = 5
 PERCENT = 75

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.llm import chat, decontamination, jaccard, language, licences, mixing, outliers, records, repair, sharding, toxicity
-from emporia.llm.tables import held_out, read, stored
+from emporia.llm.tables import held_out, read
+from emporia.session import stored
 
 SHARD_BYTES = 8 << 20
 TOXIC_FROM = 0.7

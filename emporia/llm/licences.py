@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporia.llm.tables import stored
+from emporia.session import stored
 
 #: Notices, grants and full texts by which common licences are recognised. The full texts of AGPL and of Creative Commons
 #: licences other than BY-SA are not among them.

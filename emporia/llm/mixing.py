@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporia.llm.tables import stored
+from emporia.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKET_ROWS = 1000

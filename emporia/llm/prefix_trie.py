@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporia.llm.tables import stored
-from emporia.session import portable
+from emporia.session import portable, stored
 
 # A parent's children are put in order within so many ranges of conversation ids, so that no task needs all of them.
 SIBLING_RANGES = 1024

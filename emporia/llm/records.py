@@ -30,7 +30,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporia.llm.tables import shared_uri, stored
+from emporia.llm.tables import shared_uri
+from emporia.session import stored
 
 MASK = 0xA282EAD8
 #: White space characters that take two or three bytes, as the numbers that their UTF-8 bytes form.

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporia.llm.tables import stored
+from emporia.session import stored
 
 
 def _prefix(depth: int) -> Column:

@@ -13,13 +13,6 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back, so that later steps reuse its rows."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def shared_uri(spark: SparkSession, job: str) -> str:
     """A new folder in the shared work folder, as a URI that Python workers can open."""
     path = new_run_dir(spark, job)

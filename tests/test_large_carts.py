@@ -3,11 +3,13 @@
 import datetime as dt
 import re
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from emporia.operators import carts
 from emporia.plans import carts as jobs
+from emporia.session import work_dir
 from emporia.sources.tables import SCHEMAS, Shop
 
 ITEMS, VISITS = 200, 30
@@ -113,3 +115,13 @@ def test_synced_carts_of_a_busy_user_hold_the_last_state(spark, root, monkeypatc
     monkeypatch.setattr(carts, "BUSY_EVENTS", 20)
     got = {r.product_id: (r.quantity, r.source) for r in jobs.sync_carts(spark, root).collect()}
     assert got == {1: (1, "stored"), 2: (4, "live"), 3: (1, "stored")} | {p: (1, "live") for p in range(4, ITEMS + 1)}
+
+
+@pytest.mark.parametrize("job", [jobs.checkout_processing, jobs.replay_carts])
+def test_replayed_logs_are_kept_compressed(spark, root, job):
+    def checkpoints():
+        return set(Path(work_dir(spark)).glob("rdd-*"))
+
+    before = checkpoints()
+    assert job(spark, root).count()
+    assert checkpoints() == before
